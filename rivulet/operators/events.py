@@ -21,9 +21,22 @@ def distinct_events(df: DataFrame, key: str = "seq") -> DataFrame:
     return df.dropDuplicates([key])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the input has fewer splits.
+
+    A large table yields many splits and is returned unchanged.  A small one
+    (a single Parquet row group) would run JSON parsing in one task; a
+    round-robin repartition of its pruned, filtered rows fixes that.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_parsed_payload(df: DataFrame, text: str = "payload", out: str = "pv") -> DataFrame:
     """Add the strictly parsed payload VARIANT as column ``out``."""
-    return df.withColumn(out, parse_payload(F.col(text)))
+    return spread(df).withColumn(out, parse_payload(F.col(text)))
 
 
 def project_events(log: DataFrame, *cols: Column | str) -> DataFrame:

@@ -32,9 +32,14 @@ from pyspark.sql import functions as F
 MAX_RANGES = 200_000
 
 
-def _range_ids(events: DataFrame, rows_per_range: int) -> tuple[DataFrame, int]:
-    """Add ``rng``, a range id that never decreases as ``seq`` rises."""
-    n = events.count()
+def _range_ids(events: DataFrame, rows_per_range: int, n: int | None = None) -> tuple[DataFrame, int]:
+    """Add ``rng``, a range id that never decreases as ``seq`` rises.
+
+    ``n`` is the number of rows or an upper bound of it (such as the raw row
+    count of the scanned table, which Parquet answers from its footers); it
+    only sizes the ranges.
+    """
+    n = events.count() if n is None else n
     ranges = max(1, min(MAX_RANGES, math.ceil(n / max(1, rows_per_range))))
     if ranges == 1:
         return events.withColumn("rng", F.lit(0)), 1
@@ -48,12 +53,13 @@ def _range_ids(events: DataFrame, rows_per_range: int) -> tuple[DataFrame, int]:
     return out.withColumn("rng", F.col("_rng").cast("int")).drop("_seq_d", "_rng"), len(splits) - 1
 
 
-def with_prior_max(events: DataFrame, ts: str = "sent_at", rows_per_range: int = 2_000_000) -> DataFrame:
+def with_prior_max(events: DataFrame, ts: str = "sent_at", rows_per_range: int = 2_000_000,
+                   n: int | None = None) -> DataFrame:
     """Add ``prior_max``: the largest ``ts`` among events with a smaller ``seq``.
 
     ``events`` must hold one row per ``seq``.  The first event gets NULL.
     """
-    ranged, _ = _range_ids(events, rows_per_range)
+    ranged, _ = _range_ids(events, rows_per_range, n)
     per_range = ranged.groupBy("rng").agg(F.max(ts).alias("_range_max"))
     before = Window.orderBy("rng").rowsBetween(Window.unboundedPreceding, -1)
     ranges_before = per_range.select("rng", F.max("_range_max").over(before).alias("_ranges_before"))
@@ -65,9 +71,9 @@ def with_prior_max(events: DataFrame, ts: str = "sent_at", rows_per_range: int =
 
 
 def with_watermark(events: DataFrame, delay_ms: int, ts: str = "sent_at",
-                   rows_per_range: int = 2_000_000) -> DataFrame:
+                   rows_per_range: int = 2_000_000, n: int | None = None) -> DataFrame:
     """Add ``watermark`` (``prior_max - delay``; NULL for the first event)."""
-    out = with_prior_max(events, ts, rows_per_range)
+    out = with_prior_max(events, ts, rows_per_range, n)
     return out.withColumn("watermark", F.col("prior_max") - F.expr(f"INTERVAL {int(delay_ms)} MILLISECONDS")).drop("prior_max")
 
 
