@@ -116,3 +116,8 @@ def scalar_text(v: Column) -> Column:
     """
     t = variant_type(v)
     return F.when(~(t.startswith("OBJECT") | t.startswith("ARRAY") | (t == "VOID")), v.cast("string"))
+
+
+def json_string(text) -> Column:
+    """Text encoded as a JSON string literal (quotes and escapes added)."""
+    return F.regexp_extract(F.to_json(F.array(_c(text))), r"^\[(.*)\]$", 1)
