@@ -32,48 +32,58 @@ from pyspark.sql import functions as F
 MAX_RANGES = 200_000
 
 
-def _range_ids(events: DataFrame, rows_per_range: int, n: int | None = None) -> tuple[DataFrame, int]:
-    """Add ``rng``, a range id that never decreases as ``seq`` rises.
+def with_seq_ranges(events: DataFrame, rows_per_range: int, n: int | None = None,
+                    splits: list[float] | None = None) -> tuple[DataFrame, list[float] | None]:
+    """Add ``rng``, a range id that never decreases as ``seq`` rises; also return the cut points.
 
     ``n`` is the number of rows or an upper bound of it (such as the raw row
     count of the scanned table, which Parquet answers from its footers); it
-    only sizes the ranges.
+    only sizes the ranges.  ``splits`` reuses the cut points of an earlier call.
+    The cut points are read on the driver: at most :data:`MAX_RANGES` numbers.
     """
-    n = events.count() if n is None else n
-    ranges = max(1, min(MAX_RANGES, math.ceil(n / max(1, rows_per_range))))
-    if ranges == 1:
-        return events.withColumn("rng", F.lit(0)), 1
+    if splits is None:
+        n = events.count() if n is None else n
+        ranges = max(1, min(MAX_RANGES, math.ceil(n / max(1, rows_per_range))))
+        if splits is None:
+            return events.withColumn("rng", F.lit(0)), None
+        probs = [i / ranges for i in range(1, ranges)]
+        cuts = events.select(F.percentile_approx(F.col("seq").cast("double"), probs, 10 * ranges).alias("q")).first()["q"]
+        splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
     from pyspark.ml.feature import Bucketizer
 
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = events.select(F.percentile_approx(F.col("seq").cast("double"), probs, 10 * ranges).alias("q")).first()["q"]
-    splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol="_seq_d", outputCol="_rng")
     out = bucketizer.transform(events.withColumn("_seq_d", F.col("seq").cast("double")))
-    return out.withColumn("rng", F.col("_rng").cast("int")).drop("_seq_d", "_rng"), len(splits) - 1
+    return out.withColumn("rng", F.col("_rng").cast("int")).drop("_seq_d", "_rng"), splits
 
 
 def with_prior_max(events: DataFrame, ts: str = "sent_at", rows_per_range: int = 2_000_000,
-                   n: int | None = None) -> DataFrame:
+                   n: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Add ``prior_max``: the largest ``ts`` among events with a smaller ``seq``.
 
     ``events`` must hold one row per ``seq``.  The first event gets NULL.
+    ``source`` (``seq`` and ``ts`` of the raw rows, copies allowed) feeds the
+    per-range maxima, which need no de-duplication; it defaults to ``events``.
     """
-    ranged, _ = _range_ids(events, rows_per_range, n)
-    per_range = ranged.groupBy("rng").agg(F.max(ts).alias("_range_max"))
-    before = Window.orderBy("rng").rowsBetween(Window.unboundedPreceding, -1)
-    ranges_before = per_range.select("rng", F.max("_range_max").over(before).alias("_ranges_before"))
+    ranged, splits = with_seq_ranges(events, rows_per_range, n)
     inside = Window.partitionBy("rng").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     with_inside = ranged.withColumn("_inside_before", F.max(ts).over(inside))
+    if splits is None:
+        return with_inside.withColumnRenamed("_inside_before", "prior_max").drop("rng")
+    raw, _ = with_seq_ranges((source if source is not None else events).select("seq", ts), rows_per_range,
+                             splits=splits)
+    per_range = raw.groupBy("rng").agg(F.max(ts).alias("_range_max"))
+    before = Window.orderBy("rng").rowsBetween(Window.unboundedPreceding, -1)
+    ranges_before = per_range.select("rng", F.max("_range_max").over(before).alias("_ranges_before"))
     joined = with_inside.join(F.broadcast(ranges_before), "rng")
     prior = F.greatest(F.col("_ranges_before"), F.col("_inside_before"))
     return joined.withColumn("prior_max", prior).drop("rng", "_ranges_before", "_inside_before")
 
 
 def with_watermark(events: DataFrame, delay_ms: int, ts: str = "sent_at",
-                   rows_per_range: int = 2_000_000, n: int | None = None) -> DataFrame:
+                   rows_per_range: int = 2_000_000, n: int | None = None,
+                   source: DataFrame | None = None) -> DataFrame:
     """Add ``watermark`` (``prior_max - delay``; NULL for the first event)."""
-    out = with_prior_max(events, ts, rows_per_range, n)
+    out = with_prior_max(events, ts, rows_per_range, n, source)
     return out.withColumn("watermark", F.col("prior_max") - F.expr(f"INTERVAL {int(delay_ms)} MILLISECONDS")).drop("prior_max")
 
 
