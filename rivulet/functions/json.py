@@ -28,15 +28,23 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def parse_payload(text) -> Column:
-    """Strictly parse JSON text into a VARIANT; NULL unless it is one JSON value."""
-    text = _c(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"' + _MARKER.replace("\u0001", "\\u0001") + '"]')))
+def wrap_for_parse(text) -> Column:
+    """Parse ``[text, marker]``; the first step of :func:`parse_payload`."""
+    return F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit('\n,"' + _MARKER.replace("\u0001", "\\u0001") + '"]')))
+
+
+def unwrap_parsed(wrapped: Column) -> Column:
+    """The payload VARIANT from :func:`wrap_for_parse`; NULL unless the text was one JSON value."""
     ok = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_MARKER)) & \
         F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def parse_payload(text) -> Column:
+    """Strictly parse JSON text into a VARIANT; NULL unless it is one JSON value."""
+    return unwrap_parsed(wrap_for_parse(text))
+
+
 def json_kind(text, parsed: Column | None = None, missing: str | None = "missing") -> Column:
     """JSON kind of a text: object, array, string, number, boolean, null or invalid.
 

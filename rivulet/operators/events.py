@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import parse_payload
+from rivulet.functions.json import unwrap_parsed, wrap_for_parse
 
 
 def distinct_events(df: DataFrame, key: str = "seq") -> DataFrame:
@@ -54,8 +54,14 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def with_parsed_payload(df: DataFrame, text: str = "payload", out: str = "pv") -> DataFrame:
-    """Add the strictly parsed payload VARIANT as column ``out``."""
-    return spread(df).withColumn(out, parse_payload(F.col(text)))
+    """Add the strictly parsed payload VARIANT as column ``out``.
+
+    The text is parsed once, in its own projection (the optimizer does not
+    inline an expensive expression that is used more than once), and the
+    VARIANT is derived from that.
+    """
+    parsed = spread(df).withColumn("_pw", wrap_for_parse(F.col(text)))
+    return parsed.withColumn(out, unwrap_parsed(F.col("_pw"))).drop("_pw")
 
 
 def project_events(log: DataFrame, *cols: Column | str) -> DataFrame:
@@ -70,3 +76,18 @@ def project_events(log: DataFrame, *cols: Column | str) -> DataFrame:
     if "seq" not in names:
         cols = ("seq",) + tuple(cols)
     return distinct_events(base.select(*cols))
+
+
+def filter_once(df: DataFrame, predicate: Column) -> DataFrame:
+    """Keep the rows where ``predicate`` holds, evaluating it once per row.
+
+    The optimizer pushes an ordinary filter below the projections it reads
+    from by copying their definitions into the filter; for a column derived
+    from a parsed payload that means parsing the text again, several times
+    per row.  Here the predicate is computed in the projection next to the
+    columns and rows are dropped by a generator, which nothing is pushed into.
+    """
+    cols = df.columns
+    row = F.struct(*[F.col(c) for c in cols], predicate.alias("_keep"))
+    kept = F.filter(F.array(row), lambda r: F.coalesce(r["_keep"], F.lit(False)))
+    return df.select(F.inline(kept)).select(*cols)

@@ -9,21 +9,25 @@ meets in one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions import json as J
 from rivulet.operators import batching as B
-from rivulet.operators.events import distinct_events, with_parsed_payload
+from rivulet.operators.events import distinct_events, filter_once, with_parsed_payload
 from rivulet.operators.joins import join_small
 from rivulet.sources import tables
 
 HOUR_MS = 3_600_000
 
 
-def _events(spark: SparkSession, base: str, *cols) -> DataFrame:
+def _events(spark: SparkSession, base: str, *cols, where: Column | None = None) -> DataFrame:
+    """Distinct events with ``cols`` (which may read ``pv``), optionally only where ``where`` holds."""
     log = with_parsed_payload(tables.message_log(spark, base))
-    return distinct_events(log.select("seq", *cols))
+    ev = log.select("seq", *cols)
+    if where is not None:
+        ev = filter_once(ev, where)
+    return distinct_events(ev)
 
 
 def state_counts_per_window(spark: SparkSession, base: str) -> DataFrame:
@@ -35,8 +39,8 @@ def state_counts_per_window(spark: SparkSession, base: str) -> DataFrame:
 
 def amount_rollup_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily count, sum, mean, min and max of the payload amount per stream."""
-    ev = _events(spark, base, "stream", "sent_at", J.get_number(F.col("pv"), "$.amount").alias("amount"))
-    ev = ev.where(F.col("amount").isNotNull())
+    ev = _events(spark, base, "stream", "sent_at", J.get_number(F.col("pv"), "$.amount").alias("amount"),
+                 where=F.col("amount").isNotNull())
     out = ev.groupBy("stream", F.to_date("sent_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"),
         F.min("amount").alias("low"), F.max("amount").alias("high"))
@@ -60,8 +64,8 @@ def top_streams_by_volume(spark: SparkSession, base: str, k: int = 5) -> DataFra
 def top_customers_by_amount(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` customers with the largest total payload amount."""
     ev = _events(spark, base, J.get_integer(F.col("pv"), "$.customer.id").alias("customer"),
-                 J.get_number(F.col("pv"), "$.amount").alias("amount"))
-    ev = ev.where(F.col("customer").isNotNull() & F.col("amount").isNotNull())
+                 J.get_number(F.col("pv"), "$.amount").alias("amount"),
+                 where=F.col("customer").isNotNull() & F.col("amount").isNotNull())
     per = ev.groupBy("customer").agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("n"))
     top = per.orderBy(F.desc("total"), F.asc("customer")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("total"), F.asc("customer")))
@@ -71,8 +75,8 @@ def top_customers_by_amount(spark: SparkSession, base: str, k: int = 10) -> Data
 def sensor_temp_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Hourly temperature summary per device from telemetry payloads."""
     ev = _events(spark, base, "sent_at", J.get_string(F.col("pv"), "$.device").alias("device"),
-                 J.get_number(F.col("pv"), "$.temp_c").alias("temp_c"))
-    ev = ev.where(F.col("device").isNotNull() & F.col("temp_c").isNotNull())
+                 J.get_number(F.col("pv"), "$.temp_c").alias("temp_c"),
+                 where=F.col("device").isNotNull() & F.col("temp_c").isNotNull())
     return ev.groupBy("device", F.date_trunc("hour", "sent_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("temp_c").alias("mean"),
         F.min("temp_c").alias("low"), F.max("temp_c").alias("high"))
@@ -142,16 +146,23 @@ def payload_shape_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def payload_key_profile(spark: SparkSession, base: str) -> DataFrame:
-    """Per stream and top-level payload key: how many object payloads carry it, and as null."""
-    fields = F.try_variant_get(F.col("pv"), "$", "map<string,variant>")
-    entries = F.transform(F.map_entries(fields), lambda e: F.struct(e["key"].alias("field"),
-                                                                    F.is_variant_null(e["value"]).alias("is_null")))
-    ev = _events(spark, base, "stream", J.is_object(F.col("pv")).alias("obj"),
-                 F.when(J.is_object(F.col("pv")), entries).alias("entries")).where("obj")
-    objects = ev.groupBy("stream").agg(F.count(F.lit(1)).alias("objects"))
-    keys = ev.select("stream", F.explode("entries").alias("e")).groupBy("stream", F.col("e.field").alias("field")).agg(
-        F.count(F.lit(1)).alias("events"), F.sum(F.col("e.is_null").cast("long")).alias("null_values"))
-    out = join_small(keys, objects, "stream")
+    """Per stream and top-level payload key: how many object payloads carry it, and as null.
+
+    Each object payload yields one row per key plus one marker row (NULL key),
+    so a single aggregate gives both the key counts and the number of object
+    payloads per stream, from one scan.
+    """
+    log = with_parsed_payload(tables.message_log(spark, base))
+    pv = F.col("pv")
+    entries = F.transform(F.map_entries(F.variant_get(pv, "$", "map<string,variant>")),
+                          lambda e: F.struct(e["key"].alias("field"), F.is_variant_null(e["value"]).alias("is_null")))
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(False).alias("is_null")))
+    rows = log.select("seq", "stream", F.explode(F.when(J.is_object(pv), F.concat(entries, marker))).alias("e"))
+    rows = distinct_events(rows.select("seq", "stream", "e.field", "e.is_null"))
+    counts = rows.groupBy("stream", "field").agg(F.count(F.lit(1)).alias("events"),
+                                                 F.sum(F.col("is_null").cast("long")).alias("null_values"))
+    objects = F.max(F.when(F.col("field").isNull(), F.col("events"))).over(Window.partitionBy("stream"))
+    out = counts.withColumn("objects", objects).where(F.col("field").isNotNull())
     return out.select("stream", "field", "events", "null_values", (F.col("events") / F.col("objects")).alias("share"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions import text as X
 from rivulet.functions.headers import header_ci
-from rivulet.operators.events import distinct_events
+from rivulet.operators.events import distinct_events, filter_once
 from rivulet.operators.joins import join_small
 from rivulet.sources import tables
 
@@ -97,7 +97,7 @@ def json_content_mismatch(spark: SparkSession, base: str) -> DataFrame:
         .when(~X.is_json_text(X.decode_utf8("body")), "not_json")
     )
     out = req.where(F.coalesce(declared, F.lit(False))).select("request_id", "path", "content_type", reason.alias("reason"))
-    return out.where(F.col("reason").isNotNull())
+    return filter_once(out, F.col("reason").isNotNull())
 
 
 def client_address(spark: SparkSession, base: str) -> DataFrame:
