@@ -143,3 +143,9 @@ def publish_requests(spark: SparkSession, base: str) -> DataFrame:
     return msgs.select("request_id", "stream", "sent_at", "body_text", "payload_kind",
                        F.size("inbound_properties").cast("int").alias("header_count"),
                        F.size("inbound_attachments").cast("int").alias("attachment_count"))
+
+
+def quarantined_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Requests held back from publishing because no route matches their path."""
+    _, unrouted = routed_requests(spark, base)
+    return unrouted.select("request_id", "path", "received_at", "reason")

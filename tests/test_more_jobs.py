@@ -234,3 +234,44 @@ def test_run_query_subscriptions(spark, base):
         by_sub.setdefault(r.subscription_id, []).append(list(r.row))
     foo = M.header_query_rows(base)
     assert sorted(by_sub[9091], key=str) == sorted([[v] for v in foo.values()], key=str)
+
+
+def test_late_arrivals_daily(spark, base):
+    import collections
+
+    import reference_impl as R
+
+    want = collections.Counter((s, t.date()) for s, t, _, _ in R.late_arrivals(base).values())
+    got = {(r.stream, r.day): r.late_events for r in listen.late_arrivals_daily(spark, base).collect()}
+    assert got == dict(want)
+
+
+def test_late_event_counts(spark, base):
+    import collections
+
+    import reference_impl as R
+
+    evs = R.events(base)
+    wms = R.watermarks(evs, 300_000)
+    streams = {e["stream"] for e in evs}
+    want = collections.Counter()
+    for sub in R.load(base, "subscriptions"):
+        v = R.validate(sub)
+        if not v["valid"] or v["mode"] != "window":
+            continue
+        ss = R.sub_streams(sub, streams)
+        for e in evs:
+            if e["stream"] in ss and R.late(e, wms[e["seq"]], v["window_ms"]):
+                want[(sub["subscription_id"], e["stream"])] += 1
+    got = {(r.subscription_id, r.stream): r.late_events for r in listen.late_event_counts(spark, base).collect()}
+    assert got == dict(want)
+
+
+def test_quarantined_requests(spark, base):
+    import reference_impl as R
+
+    routes = {r["path"] for r in R.load(base, "flow_routes")}
+    want = {r["request_id"] for r in R.requests(base) if r["path"] not in routes}
+    rows = requests.quarantined_requests(spark, base).collect()
+    assert {r.request_id for r in rows} == want and len(rows) == len(want)
+    assert {r.reason for r in rows} <= {"no_route"}
