@@ -62,12 +62,26 @@ def archive_message_log(spark: SparkSession, base: str, out: str | None = None,
     return restored
 
 
+def path_segment(name) -> "F.Column":
+    """A name as one safe path segment, distinct for distinct names.
+
+    URL-encoding keeps ``/`` and other specials out; dots are encoded too, so
+    ``.`` and ``..`` cannot climb out of the folder.  NULL and '' get
+    ``~null`` and ``~empty``, which no encoded name can equal (``~`` is
+    always encoded).
+    """
+    encoded = F.replace(F.url_encode(name), F.lit("."), F.lit("%2E"))
+    return F.when(name.isNull(), F.lit("~null")).when(name == "", F.lit("~empty")).otherwise(encoded)
+
+
 def export_attachments(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write every attachment as a file under ``stream/seq/direction/name`` and
     return the manifest (also written as a table beside the files).
 
-    Files are written by the executors, one task per partition, with names
-    escaped so that any stream or attachment name is a single path segment.
+    Files are written by the executors, one task per partition, through the
+    Arrow file system of the output folder (local, HDFS or an object store),
+    with names escaped so that any stream or attachment name is a single
+    path segment.
     """
     from rivulet.plans.profiles import _attachments
 
@@ -75,19 +89,22 @@ def export_attachments(spark: SparkSession, base: str, out: str | None = None) -
     att = _attachments(spark, base)
     manifest_cols = ["seq", "direction", "name", "stream", "content_type", "size_bytes", "sha256"]
     att = att.withColumn("size_bytes", F.octet_length("data").cast("long")).withColumn("sha256", F.sha2("data", 256))
-    att = att.withColumn("relpath", F.concat_ws("/", F.url_encode("stream"), F.col("seq").cast("string"),
-                                                 F.col("direction"), F.url_encode(F.coalesce("name", F.lit("")))))
+    att = att.withColumn("relpath", F.concat_ws("/", path_segment(F.col("stream")), F.col("seq").cast("string"),
+                                                 F.col("direction"), path_segment(F.col("name"))))
 
     def write_files(rows):
-        import os
-
         import pandas as pd
+        from pyarrow import fs as pafs
 
+        if "://" in root:
+            filesystem, base_path = pafs.FileSystem.from_uri(root)
+        else:
+            filesystem, base_path = pafs.LocalFileSystem(), root
         for pdf in rows:
             for rel, data in zip(pdf["relpath"], pdf["data"]):
-                target = os.path.join(root, "files", rel)
-                os.makedirs(os.path.dirname(target), exist_ok=True)
-                with open(target, "wb") as fh:
+                target = f"{base_path}/files/{rel}"
+                filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                with filesystem.open_output_stream(target) as fh:
                     fh.write(bytes(data) if data is not None else b"")
             yield pd.DataFrame({"relpath": pdf["relpath"]})
 

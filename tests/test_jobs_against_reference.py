@@ -144,3 +144,19 @@ def test_export_attachments(spark, base, tmp_path):
 def test_archive_roundtrip(spark, base, tmp_path):
     restored = archive.archive_message_log(spark, base, out=str(tmp_path / "archive"))
     assert restored.count() == len(R.events(base))
+
+
+def test_export_attachments_odd_names(spark, tmp_path):
+    # made-up messages for the test: attachment names that are awkward as file names
+    from rivulet.sources.tables import MESSAGE_LOG
+
+    att = [(n, "text/plain", n.encode() if n else b"") for n in ["..", ".", "a/b", "", "x"]] + [(None, None, b"\x00")]
+    rows = [(1, "orders/../etc", "r1", None, "{}", None, None, att, [("..", None, b"")])]
+    folder = tmp_path / "tables"
+    spark.createDataFrame(rows, MESSAGE_LOG).write.parquet(str(folder / "message_log.parquet"))
+    out = tmp_path / "export"
+    manifest = archive.export_attachments(spark, str(folder), out=str(out)).collect()
+    assert len(manifest) == 7
+    files = [p for p in (out / "files").rglob("*") if p.is_file()]
+    assert len(files) == 7 and all(str(p).startswith(str(out / "files")) for p in files)
+    assert sorted(p.read_bytes() for p in files) == sorted([b"..", b".", b"a/b", b"", b"x", b"\x00", b""])
