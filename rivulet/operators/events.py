@@ -19,23 +19,17 @@ from rivulet.functions.json import unwrap_parsed, wrap_for_parse
 def distinct_events(df: DataFrame, key: str = "seq") -> DataFrame:
     """Keep one row per ``key``.
 
-    Copies are identical in every column, so dropping whole-row duplicates of
-    the projected columns is the same as keeping one row per ``key``; it runs
-    as a hash aggregate with map-side partial de-duplication.  Columns that
-    cannot be compared (VARIANT, MAP) fall back to ``dropDuplicates([key])``.
+    Copies are identical in every column.  For rows of scalar columns,
+    dropping whole-row duplicates is the same as keeping one row per ``key``
+    and runs as a hash aggregate with map-side partial de-duplication.  Rows
+    with nested or binary columns (whole messages) are de-duplicated by
+    ``key`` alone, so their bulky values are never hashed as keys.
     """
-    from pyspark.sql.types import MapType, VariantType
-
-    def comparable(t) -> bool:
-        if isinstance(t, (VariantType, MapType)):
-            return False
-        inner = getattr(t, "elementType", None)
-        if inner is not None:
-            return comparable(inner)
-        fields = getattr(t, "fields", None)
-        return all(comparable(f.dataType) for f in fields) if fields else True
-
-    if all(comparable(f.dataType) for f in df.schema.fields):
+    from pyspark.sql.types import (BooleanType, DateType, NumericType, StringType, TimestampNTZType,
+                                   TimestampType)
+
+    scalar = (NumericType, StringType, BooleanType, TimestampType, TimestampNTZType, DateType)
+    if all(isinstance(f.dataType, scalar) for f in df.schema.fields):
         return df.distinct()
     return df.dropDuplicates([key])
 

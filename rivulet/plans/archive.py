@@ -20,10 +20,14 @@ ARCHIVE_COLUMNS = tables.MESSAGE_LOG.fieldNames()
 def write_archive(log: DataFrame, path: str) -> None:
     """Write one row per event, partitioned by stream, as Parquet.
 
+    Rows are range-partitioned by ``(stream, seq)`` before the write: each task
+    holds a contiguous slice of one or two streams, so it writes few files,
+    and a stream holding a large share of the log is split over many tasks.
     Stream names are stored as partition folder names, which Spark escapes,
     so any name (``/``, ``%``, ``*``, spaces, non-ASCII) round-trips.
     """
-    distinct_events(log).repartition("stream").write.mode("overwrite").partitionBy("stream").parquet(path)
+    events = distinct_events(log).repartitionByRange("stream", "seq")
+    events.write.mode("overwrite").partitionBy("stream").parquet(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
