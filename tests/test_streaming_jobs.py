@@ -60,3 +60,43 @@ def test_fan_out_streams_one_query_each(spark, base, tmp_path):
             got.add((r.subscription_id, r.seq, r.stream))
     want = {(r.subscription_id, r.seq, r.stream) for r in listen.fan_out_subscriptions(spark, base).collect()}
     assert got == want
+
+
+def test_exact_listener_equals_flagship(spark, base, tmp_path):
+    from rivulet.functions import json as J
+    from rivulet.streaming.exact_listen import exact_listen
+
+    state_ny = J.get_string(F.col("pv"), "$.state") == "NY"
+    got = exact_listen(spark, os.path.join(base, "message_log.parquet"), str(tmp_path / "out"),
+                       ["orders", "payments"], state_ny, 15_000, work=str(tmp_path / "work"))
+    got = {(r.stream, r.window_start): list(r.seqs) for r in got.collect()}
+    want = {(r.stream, r.window_start): list(r.seqs) for r in listen.flagship_filtered_batches(spark, base).collect()}
+    assert got == want
+
+
+def test_exact_listener_across_micro_batches(spark, base, tmp_path):
+    import time
+
+    from rivulet.functions import json as J
+    from rivulet.streaming.exact_listen import exact_listen
+
+    # the log replayed as four files appended in seq order, one per trigger
+    log = tables.message_log(spark, base)
+    cuts = log.approxQuantile("seq", [0.25, 0.5, 0.75], 0.0)
+    bounds = [None] + cuts + [None]
+    folder = tmp_path / "log"
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = log
+        if lo is not None:
+            part = part.where(F.col("seq") > F.lit(int(lo)))
+        if hi is not None:
+            part = part.where(F.col("seq") <= F.lit(int(hi)))
+        part.coalesce(1).write.mode("append").parquet(str(folder))
+        time.sleep(1.1)
+    state_ny = J.get_string(F.col("pv"), "$.state") == "NY"
+    got = exact_listen(spark, str(folder), str(tmp_path / "out"), ["orders", "payments"], state_ny, 15_000,
+                       work=str(tmp_path / "work"), max_files_per_trigger=1)
+    assert got.select("batch_id").distinct().count() > 1
+    got = {(r.stream, r.window_start): list(r.seqs) for r in got.collect()}
+    want = {(r.stream, r.window_start): list(r.seqs) for r in listen.flagship_filtered_batches(spark, base).collect()}
+    assert got == want
