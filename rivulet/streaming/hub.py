@@ -209,3 +209,13 @@ class StreamHub:
         return (result.writeStream.outputMode("append").foreachBatch(sink)
                 .option("checkpointLocation", checkpoint or self._checkpoint("query"))
                 .trigger(**(trigger or {"processingTime": "1 second"})).start())
+
+
+def dropped_late_rows(query) -> int:
+    """Rows a listener's window aggregation dropped as late, over its recent progress."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            total += value or 0
+    return total

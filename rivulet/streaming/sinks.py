@@ -44,3 +44,8 @@ def callback_sink(callback: Callable[[list, int], None], transform: Callable[[Da
         out.foreachPartition(run)
 
     return deliver
+
+
+def row_fields(df: DataFrame) -> list[tuple[str, str]]:
+    """Column names and types of a result, for subscribers that receive positional rows."""
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
