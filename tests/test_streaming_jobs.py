@@ -100,3 +100,16 @@ def test_exact_listener_across_micro_batches(spark, base, tmp_path):
     got = {(r.stream, r.window_start): list(r.seqs) for r in got.collect()}
     want = {(r.stream, r.window_start): list(r.seqs) for r in listen.flagship_filtered_batches(spark, base).collect()}
     assert got == want
+
+
+def test_exact_listener_restart_adds_nothing(spark, base, tmp_path):
+    from rivulet.functions import json as J
+    from rivulet.streaming.exact_listen import exact_listen
+
+    state_ny = J.get_string(F.col("pv"), "$.state") == "NY"
+    args = (spark, os.path.join(base, "message_log.parquet"), str(tmp_path / "out"), ["orders", "payments"],
+            state_ny, 15_000)
+    first = sorted((r.stream, r.window_start) for r in exact_listen(*args, work=str(tmp_path / "w")).collect())
+    again = sorted((r.stream, r.window_start) for r in
+                   exact_listen(*args, work=str(tmp_path / "w"), close_at_end=False).collect())
+    assert first == again and len(first) == len(set(first))
