@@ -54,7 +54,7 @@ def json_kind(text, parsed: Column | None = None, missing: str | None = "missing
     """
     text = _c(text)
     parsed = parse_payload(text) if parsed is None else parsed
-    first = F.substring(F.ltrim(F.regexp_replace(text, r"^[\s]+", "")), 1, 1)
+    first = F.regexp_extract(text, r"^[ \t\n\r]*(.)", 1)
     kind = (
         F.when(first == "{", "object")
         .when(first == "[", "array")

@@ -22,9 +22,6 @@ and is skipped.  A closing tick ends a replay.
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +30,7 @@ from rivulet.operators.events import distinct_events, with_parsed_payload
 from rivulet.operators.watermark import with_prior_max
 from rivulet.session import job_dir
 from rivulet.sources import tables
+from rivulet.streaming import markers
 from rivulet.streaming.hub import LOG_FILE_SCHEMA, TICK_STREAM
 from rivulet.streaming.jobs import _await, read_table_stream
 from rivulet.streaming.sinks import table_sink
@@ -48,13 +46,10 @@ MARKED = T.StructType([
 
 def _state(folder: str, batch_id: int):
     """(largest sent_at so far, largest seq so far) after the batches before ``batch_id``."""
-    if not os.path.isdir(folder):
-        return None, None
-    done = [int(n[:-5]) for n in os.listdir(folder) if n.endswith(".json") and int(n[:-5]) < batch_id]
+    done = [int(n[:-5]) for n in markers.list_names(folder) if n.endswith(".json") and int(n[:-5]) < batch_id]
     if not done:
         return None, None
-    with open(os.path.join(folder, f"{max(done)}.json")) as fh:
-        s = json.load(fh)
+    s = markers.read_json(folder, f"{max(done)}.json")
     return s["max_sent_us"], s["max_seq"]
 
 
@@ -87,7 +82,6 @@ def exact_listen(spark: SparkSession, log_path: str, out: str, streams: list[str
     """
     work = work or job_dir(spark, "exact-listen")
     marked_dir, state_dir = f"{work}/marked", f"{work}/state"
-    os.makedirs(state_dir, exist_ok=True)
 
     def mark(batch: DataFrame, batch_id: int) -> None:
         prior_sent, prior_seq = _state(state_dir, batch_id)
@@ -99,8 +93,7 @@ def exact_listen(spark: SparkSession, log_path: str, out: str, streams: list[str
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(marked_dir))
         top = batch.agg(F.max(F.unix_micros("sent_at")).alias("t"), F.max("seq").alias("s")).first()
         state = {"max_sent_us": _max(top["t"], prior_sent), "max_seq": _max(top["s"], prior_seq)}
-        with open(os.path.join(state_dir, f"{batch_id}.json"), "w") as fh:
-            json.dump(state, fh)
+        markers.write_json(state_dir, f"{batch_id}.json", state)
 
     source = read_table_stream(spark, log_path, LOG_FILE_SCHEMA, max_files_per_trigger)
     source = source.select(*tables.MESSAGE_LOG.fieldNames())

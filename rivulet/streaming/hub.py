@@ -22,7 +22,6 @@ so one subscription's failure leaves the others running.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,7 +72,9 @@ class StreamHub:
 
     # -- publish ---------------------------------------------------------------------------
     def _next_seq(self) -> int:
-        if not os.path.exists(self.log_dir):
+        from rivulet.streaming import markers
+
+        if not markers.is_dir(self.log_dir):
             return 0
         top = self.read_batch().agg(F.max("seq")).first()[0]
         return 0 if top is None else top + 1

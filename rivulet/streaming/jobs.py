@@ -19,6 +19,7 @@ from rivulet.operators import subscriptions as S
 from rivulet.plans import archive, requests
 from rivulet.session import job_dir
 from rivulet.sources import tables
+from rivulet.streaming import markers
 from rivulet.streaming.hub import LOG_FILE_SCHEMA, StreamHub
 from rivulet.streaming.sinks import table_sink
 
@@ -29,9 +30,9 @@ REPLAY = {"availableNow": True}
 
 def stream_path(path: str) -> str:
     """A path the file stream source accepts: a folder, or a one-file glob."""
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return os.path.join(folder, f"{name[:-1]}[{name[-1]}]")
+    if markers.is_file(path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return f"{folder}/{name[:-1]}[{name[-1]}]"
     return path
 
 
@@ -63,7 +64,7 @@ def listen_to_table(spark: SparkSession, log_path: str, out: str, streams, inter
     ticks = f"{state}/ticks"
     checkpoint = checkpoint or f"{state}/checkpoint"
 
-    os.makedirs(ticks, exist_ok=True)
+    markers.make_dir(ticks)
 
     def source():
         # the tick folder is always part of the source, so a restart sees the same sources
@@ -78,7 +79,7 @@ def listen_to_table(spark: SparkSession, log_path: str, out: str, streams, inter
         q = hub.listen(streams, table_sink(out), interval, time_unit, where, delay_ms, checkpoint,
                        trigger or REPLAY, source=source())
         _await(q)
-    return spark.read.parquet(out) if os.path.isdir(out) else None
+    return spark.read.parquet(out) if markers.is_dir(out) else None
 
 
 # -- publish -------------------------------------------------------------------------------
@@ -98,19 +99,15 @@ def publish_requests_stream(spark: SparkSession, base: str, log_dir: str, quaran
     routes = tables.flow_routes(spark, base).select("path", "stream", "payload_format")
     src = read_table_stream(spark, os.path.join(base, "inbound_requests.parquet"), tables.INBOUND_REQUESTS)
     src = src.dropDuplicates(["request_id"])
-    commits = os.path.join(checkpoint, "_published")
+    commits = f"{checkpoint.rstrip('/')}/_published"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        done, pending = os.path.join(commits, f"{batch_id}.done"), os.path.join(commits, f"{batch_id}.base")
-        if os.path.exists(done):
+        if markers.exists(commits, f"{batch_id}.done"):
             return
-        os.makedirs(commits, exist_ok=True)
-        if os.path.exists(pending):
-            seq_base = int(open(pending).read())
-        else:
+        seq_base = markers.read_json(commits, f"{batch_id}.base")
+        if seq_base is None:
             seq_base = _next_seq_base(commits)
-            with open(pending, "w") as fh:
-                fh.write(str(seq_base))
+            markers.write_json(commits, f"{batch_id}.base", seq_base)
         routed = batch.join(routes, "path")
         unrouted = batch.join(routes.select("path"), "path", "left_anti")
         (unrouted.select("request_id", "path", "received_at", "content_type", "body", F.lit("no_route").alias("reason"))
@@ -129,8 +126,7 @@ def publish_requests_stream(spark: SparkSession, base: str, log_dir: str, quaran
         top = rows.agg(F.max("seq")).first()[0]
         rows.write.mode("append").partitionBy("stream").parquet(log_dir)
         rows.unpersist()
-        with open(done, "w") as fh:
-            fh.write(str(seq_base if top is None else top + 1))
+        markers.write_json(commits, f"{batch_id}.done", seq_base if top is None else top + 1)
 
     return (src.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or REPLAY)).start())
@@ -138,7 +134,7 @@ def publish_requests_stream(spark: SparkSession, base: str, log_dir: str, quaran
 
 def _next_seq_base(commits: str) -> int:
     """First seq after every committed batch (0 for the first)."""
-    ends = [int(open(os.path.join(commits, n)).read()) for n in os.listdir(commits) if n.endswith(".done")]
+    ends = [markers.read_json(commits, n) for n in markers.list_names(commits) if n.endswith(".done")]
     return max(ends, default=0)
 
 
@@ -164,10 +160,8 @@ def latest_message_stream(spark: SparkSession, log_path: str, table_dir: str, ch
 
 
 def _latest_version(table_dir: str, below: int | None = None) -> int | None:
-    if not os.path.isdir(table_dir):
-        return None
-    versions = [int(n[2:]) for n in os.listdir(table_dir) if n.startswith("v=")
-                and os.path.exists(os.path.join(table_dir, n, "_SUCCESS"))]
+    versions = [int(n[2:]) for n in markers.list_names(table_dir) if n.startswith("v=")
+                and markers.exists(f"{table_dir.rstrip('/')}/{n}", "_SUCCESS")]
     versions = [v for v in versions if below is None or v < below]
     return max(versions) if versions else None
 
@@ -187,7 +181,6 @@ def fan_out_streams(spark: SparkSession, base: str, out_dir: str, trigger: dict
     read on the driver to start one query each.
     """
     log_path = os.path.join(base, "message_log.parquet")
-    log_df = tables.message_log(spark, base)
     valid = S.valid_subscriptions(tables.subscriptions(spark, base)).select("subscription_id", "names").collect()
     queries, status = {}, {}
     for sub in valid:
@@ -203,7 +196,6 @@ def fan_out_streams(spark: SparkSession, base: str, out_dir: str, trigger: dict
                 .option("checkpointLocation", f"{target}/_checkpoint").trigger(**(trigger or REPLAY)).start())
         except Exception as exc:
             status[sub["subscription_id"]] = f"failed: {exc}"
-    del log_df
     for sid, q in queries.items():
         try:
             _await(q)
