@@ -6,7 +6,7 @@ import datetime as dt
 import math
 from collections import Counter, defaultdict
 
-import reference_impl as R
+import brute_force as R
 
 
 def hour(t):

@@ -4,7 +4,7 @@ import pytest
 
 from rivulet.plans import archive, listen, profiles, requests, sql, subscription_jobs
 
-import reference_impl as R
+import brute_force as R
 
 
 def _float_eq(a, b):

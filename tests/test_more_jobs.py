@@ -4,7 +4,7 @@ import math
 
 from rivulet.plans import archive, listen, profiles, requests, sketches, sql, subscription_jobs
 
-import reference_more as M
+import brute_force_more as M
 
 
 def close(a, b):
@@ -239,7 +239,7 @@ def test_run_query_subscriptions(spark, base):
 def test_late_arrivals_daily(spark, base):
     import collections
 
-    import reference_impl as R
+    import brute_force as R
 
     want = collections.Counter((s, t.date()) for s, t, _, _ in R.late_arrivals(base).values())
     got = {(r.stream, r.day): r.late_events for r in listen.late_arrivals_daily(spark, base).collect()}
@@ -249,7 +249,7 @@ def test_late_arrivals_daily(spark, base):
 def test_late_event_counts(spark, base):
     import collections
 
-    import reference_impl as R
+    import brute_force as R
 
     evs = R.events(base)
     wms = R.watermarks(evs, 300_000)
@@ -268,7 +268,7 @@ def test_late_event_counts(spark, base):
 
 
 def test_quarantined_requests(spark, base):
-    import reference_impl as R
+    import brute_force as R
 
     routes = {r["path"] for r in R.load(base, "flow_routes")}
     want = {r["request_id"] for r in R.requests(base) if r["path"] not in routes}

@@ -15,7 +15,7 @@ from rivulet.operators.watermark import with_watermark
 from rivulet.plans.listen import filtered_window_batches, state_is_ny
 from rivulet.sources.tables import MESSAGE_LOG
 
-import reference_impl as R
+import brute_force as R
 
 T0 = dt.datetime(2024, 3, 1)
 PAYLOADS = ['{"state":"NY"}', '{"state":"ny"}', '{"state":" NY"}', '{"state":null}', "{}", '"NY"', "NY",
