@@ -1,8 +1,14 @@
 import os
 import sys
+import time
 
 import pytest
 
+# Collected timestamps are converted in the Python process's time zone; the
+# tests compare them with UTC values.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
