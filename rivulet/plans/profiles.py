@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.functions import utc as U
 from rivulet.functions import json as J
 from rivulet.operators import batching as B
 from rivulet.operators.events import distinct_events, filter_once, with_parsed_payload
@@ -41,7 +42,7 @@ def amount_rollup_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily count, sum, mean, min and max of the payload amount per stream."""
     ev = _events(spark, base, "stream", "sent_at", J.get_number(F.col("pv"), "$.amount").alias("amount"),
                  where=F.col("amount").isNotNull())
-    out = ev.groupBy("stream", F.to_date("sent_at").alias("day")).agg(
+    out = ev.groupBy("stream", U.utc_date("sent_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"),
         F.min("amount").alias("low"), F.max("amount").alias("high"))
     return out.select("stream", "day", "n", "total", (F.col("total") / F.col("n")).alias("mean"), "low", "high")
@@ -77,7 +78,7 @@ def sensor_temp_hourly(spark: SparkSession, base: str) -> DataFrame:
     ev = _events(spark, base, "sent_at", J.get_string(F.col("pv"), "$.device").alias("device"),
                  J.get_number(F.col("pv"), "$.temp_c").alias("temp_c"),
                  where=F.col("device").isNotNull() & F.col("temp_c").isNotNull())
-    return ev.groupBy("device", F.date_trunc("hour", "sent_at").alias("hour_start")).agg(
+    return ev.groupBy("device", U.truncate("sent_at", U.HOUR).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("temp_c").alias("mean"),
         F.min("temp_c").alias("low"), F.max("temp_c").alias("high"))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions import utc as U
 from rivulet.functions import text as X
 from rivulet.functions.headers import header_ci
 from rivulet.operators.events import distinct_events, filter_once
@@ -63,7 +64,7 @@ def requests_per_route_hourly(spark: SparkSession, base: str) -> DataFrame:
                     (F.col("body").isNull() | (F.octet_length("body") == 0)).alias("empty"))
     routes = tables.flow_routes(spark, base).select("route_id", "path")
     routed = join_small(req, routes, "path")
-    return routed.groupBy("route_id", F.date_trunc("hour", "received_at").alias("hour_start")).agg(
+    return routed.groupBy("route_id", U.truncate("received_at", U.HOUR).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("requests"), F.sum(F.col("bad").cast("long")).alias("bad_utf8"),
         F.sum(F.col("empty").cast("long")).alias("no_body"))
 
@@ -129,7 +130,7 @@ def request_messages(routed: DataFrame) -> DataFrame:
         .otherwise("text")
     )
     return routed.select(
-        "request_id", "stream", F.date_trunc("millisecond", "received_at").alias("sent_at"),
+        "request_id", "stream", U.truncate("received_at", U.MS).alias("sent_at"),
         text.alias("body_text"), kind.alias("payload_kind"),
         F.transform("headers", lambda h: F.struct(h["name"].alias("key"), h["value"].alias("value"))).alias("inbound_properties"),
         F.coalesce("attachments", F.array().cast("array<struct<name:string,content_type:string,data:binary>>")).alias("inbound_attachments"),

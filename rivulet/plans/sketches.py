@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions import utc as U
 from rivulet.functions import json as J
 from rivulet.operators.events import distinct_events, filter_once, with_parsed_payload
 from rivulet.sources import tables
@@ -26,7 +27,7 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_roots(spark: SparkSession, base: str, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct root ids per stream and UTC day (copies do not matter)."""
     log = tables.message_log(spark, base).select("stream", "sent_at", "root_id")
-    out = log.groupBy("stream", F.to_date("sent_at").alias("day")).agg(
+    out = log.groupBy("stream", U.utc_date("sent_at").alias("day")).agg(
         F.hll_sketch_agg("root_id", lg_k).alias("sketch"))
     return out.select("stream", "day", F.hll_sketch_estimate("sketch").cast("long").alias("roots"))
 

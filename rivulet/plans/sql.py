@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions import utc as U
 from rivulet.functions import json as J
 from rivulet.functions import sql_functions
 from rivulet.operators import subscriptions as S
@@ -162,10 +163,9 @@ def sql_time_fns(spark: SparkSession, base: str) -> DataFrame:
     """Date parts, truncation and interval arithmetic on each message's timestamp (UTC)."""
     ev = distinct_events(tables.message_log(spark, base).select("seq", "sent_at"))
     t = F.col("sent_at")
-    ref = F.lit("2024-03-16 00:00:00").cast("timestamp")
-    return ev.select("seq", F.hour(t).cast("int").alias("hour"),
-                     (F.pmod(F.dayofweek(t) + 5, F.lit(7)) + 1).cast("int").alias("iso_dow"),
-                     F.date_trunc("minute", t).alias("minute_start"), F.date_add(F.to_date(t), 1).alias("next_day"),
+    ref = U.utc_timestamp("2024-03-16 00:00:00")
+    return ev.select("seq", U.utc_hour(t).alias("hour"), U.iso_weekday(t).alias("iso_dow"),
+                     U.truncate(t, U.MINUTE).alias("minute_start"), F.date_add(U.utc_date(t), 1).alias("next_day"),
                      F.unix_millis(t).alias("ms"),
                      F.floor((F.unix_micros(ref) - F.unix_micros(t)) / F.lit(1_000_000)).cast("long").alias("age_s"))
 

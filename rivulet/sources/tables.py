@@ -81,7 +81,12 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` from the folder ``base`` with its explicit schema."""
+    """Read table ``name`` from the folder ``base`` with its explicit schema.
+
+    Also enables the one session option the jobs rely on: JSON objects whose
+    keys repeat still parse (the last value wins, as in most JSON readers).
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.functions import utc as U
 from rivulet.operators.events import distinct_events, with_parsed_payload
 from rivulet.operators.watermark import with_prior_max
 from rivulet.session import job_dir
@@ -112,9 +113,9 @@ def exact_listen(spark: SparkSession, log_path: str, out: str, streams: list[str
 
     _await(batches_query())
     if close_at_end:
-        tick = spark.createDataFrame([(-1, TICK_STREAM, "9999-01-01 00:00:00", False)],
-                                     "seq long, stream string, sent_at string, keep boolean")
-        tick = tick.withColumn("sent_at", F.col("sent_at").cast("timestamp")).withColumn("batch_id", F.lit(-1).cast("long"))
+        tick = spark.createDataFrame([(-1, TICK_STREAM, False)], "seq long, stream string, keep boolean")
+        tick = tick.select("seq", "stream", U.utc_timestamp("9999-01-01 00:00:00").alias("sent_at"), "keep",
+                           F.lit(-1).cast("long").alias("batch_id"))
         tick.write.mode("append").partitionBy("batch_id").parquet(marked_dir)
         _await(batches_query())
     return spark.read.parquet(out)

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.functions import utc as U
 from rivulet.functions import sql_functions
 from rivulet.functions.glob import glob_match
 from rivulet.functions.json import parse_payload
@@ -94,7 +95,7 @@ class StreamHub:
             if f.name in df.columns:
                 cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
             elif f.name == "sent_at":
-                cols.append(F.date_trunc("millisecond", F.current_timestamp()).alias("sent_at"))
+                cols.append(U.truncate(F.current_timestamp(), U.MS).alias("sent_at"))
             elif f.name == "root_id":
                 cols.append(F.expr("uuid()").alias("root_id"))
             elif f.name == "seq":
