@@ -37,24 +37,41 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*ARCHIVE_COLUMNS)
 
 
-def archive_differences(source: DataFrame, restored: DataFrame) -> DataFrame:
-    """Rows that differ between the distinct source events and the archive.
+def _canonical(df: DataFrame):
+    cols = []
+    for c in ARCHIVE_COLUMNS:
+        if c in ("inbound_attachments", "outbound_attachments"):
+            cols.append(F.transform(c, lambda a: F.struct(a["name"], a["content_type"], F.hex(a["data"]).alias("data"))))
+        else:
+            cols.append(F.col(c))
+    return cols
+
+
+def archive_checksums(df: DataFrame) -> DataFrame:
+    """Per stream: distinct events and an order-independent checksum of their rows.
 
-    Compared on a canonical text of each row (hex for bytes), both ways; an
-    empty result means counts and content match.
+    The checksum is the sum of a 64-bit hash of every column of each distinct
+    event (as an exact decimal, so it cannot overflow).  It aggregates on the
+    map side, so comparing two copies of the log costs no full-row shuffle.
     """
-    def canon(df):
-        return distinct_events(df).select("seq", F.to_json(F.struct(*[
-            F.col(c) if c not in ("inbound_attachments", "outbound_attachments") else
-            F.transform(c, lambda a: F.struct(a["name"], a["content_type"], F.hex(a["data"]).alias("data")))
-            for c in ARCHIVE_COLUMNS])).alias("row"))
-    a, b = canon(source), canon(restored)
-    return a.exceptAll(b).withColumn("side", F.lit("source")).unionByName(
-        b.exceptAll(a).withColumn("side", F.lit("archive")))
+    ev = distinct_events(df)
+    return ev.groupBy("stream").agg(F.count(F.lit(1)).alias("events"),
+                                    F.sum(F.xxhash64(*_canonical(ev)).cast("decimal(38,0)")).alias("checksum"))
+
+
+def archive_differences(source: DataFrame, restored: DataFrame) -> DataFrame:
+    """Streams whose event count or checksum differs between the log and the archive."""
+    a = archive_checksums(source).withColumnsRenamed({"events": "source_events", "checksum": "source_checksum"})
+    b = archive_checksums(restored).withColumnsRenamed({"events": "archive_events", "checksum": "archive_checksum"})
+    both = a.join(b, "stream", "full_outer")
+    same = F.col("source_events").eqNullSafe(F.col("archive_events")) & \
+        F.col("source_checksum").eqNullSafe(F.col("archive_checksum"))
+    return both.where(~same)
 
 
 def archive_message_log(spark: SparkSession, base: str, out: str | None = None, verify: bool = True) -> DataFrame:
-    """Archive the log, read it back and (optionally) check it matches."""
+    """Archive the log, read it back with its explicit schema and (optionally)
+    check per stream that event counts and content checksums match."""
     path = out or job_dir(spark, "archive")
     log = tables.message_log(spark, base)
     write_archive(log, path)
@@ -97,7 +114,6 @@ def export_attachments(spark: SparkSession, base: str, out: str | None = None) -
                                                  F.col("direction"), path_segment(F.col("name"))))
 
     def write_files(rows):
-        import pandas as pd
         from pyarrow import fs as pafs
 
         if "://" in root:
@@ -110,11 +126,11 @@ def export_attachments(spark: SparkSession, base: str, out: str | None = None) -
                 filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
                 with filesystem.open_output_stream(target) as fh:
                     fh.write(bytes(data) if data is not None else b"")
-            yield pd.DataFrame({"relpath": pdf["relpath"]})
+            yield pdf.drop(columns=["data"])
 
-    written = att.select("relpath", "data").mapInPandas(write_files, "relpath string")
-    written.write.mode("overwrite").parquet(f"{root}/_written")
-    manifest = att.select(*manifest_cols, "relpath")
+    schema = "seq long, direction string, name string, stream string, content_type string, size_bytes long, " \
+             "sha256 string, relpath string"
+    manifest = att.select(*manifest_cols, "relpath", "data").mapInPandas(write_files, schema)
     manifest.write.mode("overwrite").parquet(f"{root}/manifest")
     return spark.read.parquet(f"{root}/manifest").select(*manifest_cols)
 

@@ -160,3 +160,18 @@ def test_export_attachments_odd_names(spark, tmp_path):
     files = [p for p in (out / "files").rglob("*") if p.is_file()]
     assert len(files) == 7 and all(str(p).startswith(str(out / "files")) for p in files)
     assert sorted(p.read_bytes() for p in files) == sorted([b"..", b".", b"a/b", b"", b"x", b"\x00", b""])
+
+
+def test_archive_check_finds_a_changed_byte(spark, base, tmp_path):
+    from pyspark.sql import functions as F
+
+    from rivulet.sources import tables
+
+    log = tables.message_log(spark, base)
+    archive.write_archive(log, str(tmp_path / "a"))
+    restored = archive.read_archive(spark, str(tmp_path / "a"))
+    assert archive.archive_differences(log, restored).count() == 0
+    first = restored.agg(F.min("seq")).first()[0]
+    changed = restored.withColumn("payload", F.when(F.col("seq") == first, F.concat(F.coalesce("payload", F.lit("")), F.lit(" ")))
+                                  .otherwise(F.col("payload")))
+    assert archive.archive_differences(log, changed).count() == 1
