@@ -41,10 +41,12 @@ def spread(df: DataFrame) -> DataFrame:
     (a single Parquet row group) would run JSON parsing in one task; a
     round-robin repartition of its pruned, filtered rows fixes that.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the plan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def with_parsed_payload(df: DataFrame, text: str = "payload", out: str = "pv") -> DataFrame:

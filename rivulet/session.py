@@ -61,8 +61,11 @@ def shared_dir(spark: SparkSession) -> str:
 
         conf_dir = tempfile.mkdtemp(prefix="rivulet-")
         spark.conf.set("spark.checkpoint.dir", conf_dir)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(conf_dir)
+    try:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(conf_dir)
+    except Exception:  # sessions without a SparkContext (Spark Connect) use the setting only
+        pass
     return conf_dir.rstrip("/")
 
 
