@@ -79,7 +79,8 @@ def exact_listen(spark: SparkSession, log_path: str, out: str, streams: list[str
     """Replay (or follow) the log into per-stream window batches with exact lateness.
 
     ``keep`` may reference ``pv``, the parsed payload.  Returns the batch table
-    ``(stream, window_start, window_end, seqs, n, batch_id)``.
+    ``(stream, window_start, window_end, seqs, n, batch_id)``; the late events
+    left out are kept in ``<work>/late`` (see :func:`late_events`).
     """
     work = work or job_dir(spark, "exact-listen")
     marked_dir, state_dir = f"{work}/marked", f"{work}/state"
@@ -89,9 +90,15 @@ def exact_listen(spark: SparkSession, log_path: str, out: str, streams: list[str
         ev = mark_batch(batch, streams, keep, delay_ms, prior_sent, prior_seq)
         start = F.unix_millis("sent_at") - F.pmod(F.unix_millis("sent_at"), F.lit(window_ms))
         late = F.coalesce(F.timestamp_millis(start + F.lit(window_ms)) <= F.col("watermark"), F.lit(False))
-        kept = ev.where(~late & F.col("listened")).select("seq", "stream", "sent_at", "keep")
+        ev = ev.withColumn("late", late).where(F.col("listened"))
+        ev.persist()
+        kept = ev.where(~F.col("late")).select("seq", "stream", "sent_at", "keep")
         (kept.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(marked_dir))
+        dropped = ev.where(F.col("late")).select("seq", "stream", "sent_at", "watermark")
+        (dropped.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{work}/late"))
+        ev.unpersist()
         top = batch.agg(F.max(F.unix_micros("sent_at")).alias("t"), F.max("seq").alias("s")).first()
         state = {"max_sent_us": _max(top["t"], prior_sent), "max_seq": _max(top["s"], prior_seq)}
         markers.write_json(state_dir, f"{batch_id}.json", state)
@@ -119,3 +126,28 @@ def exact_listen(spark: SparkSession, log_path: str, out: str, streams: list[str
         tick.write.mode("append").partitionBy("batch_id").parquet(marked_dir)
         _await(batches_query())
     return spark.read.parquet(out)
+
+
+def late_events(spark: SparkSession, work: str) -> DataFrame:
+    """The events an :func:`exact_listen` run left out as late, with their watermark."""
+    return spark.read.parquet(f"{work}/late")
+
+
+def exact_window_counts(spark: SparkSession, log_path: str, out: str, window_ms: int = 15 * 60_000,
+                        delay_ms: int = 300_000, work: str | None = None) -> DataFrame:
+    """Live message counts per stream and window, each emitted once its window
+    closes, with the late events of the window counted apart.
+
+    Runs :func:`exact_listen` over every stream, then adds the late events it
+    recorded.  Late events arrive after their window closed, so their counts
+    are a separate, append-only table joined at read time.
+    """
+    work = work or job_dir(spark, "window-counts")
+    log_streams = [r["stream"] for r in spark.read.schema(LOG_FILE_SCHEMA).parquet(log_path)
+                   .select("stream").distinct().toLocalIterator()]
+    batches = exact_listen(spark, log_path, out, log_streams, F.lit(True), window_ms, delay_ms, work=work)
+    counts = batches.select("stream", "window_start", "n")
+    start = F.timestamp_millis(F.unix_millis("sent_at") - F.pmod(F.unix_millis("sent_at"), F.lit(window_ms)))
+    late = late_events(spark, work).groupBy("stream", start.alias("window_start")).agg(F.count(F.lit(1)).alias("late"))
+    return counts.join(late, ["stream", "window_start"], "left").select(
+        "stream", "window_start", "n", F.coalesce("late", F.lit(0)).cast("long").alias("late"))

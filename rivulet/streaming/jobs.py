@@ -204,3 +204,18 @@ def fan_out_streams(spark: SparkSession, base: str, out_dir: str, trigger: dict
             log.warning("subscription %s failed: %s", sid, exc)
             status[sid] = f"failed: {exc}"
     return status
+
+
+# -- pass-through filter -------------------------------------------------------------------
+def filter_unwindowed_stream(spark: SparkSession, log_path: str, out: str, checkpoint: str,
+                             trigger: dict | None = None):
+    """Write ``orders``/``refunds`` events with an amount above 50 as they arrive.
+
+    Stateless: each micro-batch is filtered and written to its own partition
+    of ``out``; copies within a micro-batch are dropped.
+    """
+    from rivulet.plans.listen import amount_above
+
+    src = read_table_stream(spark, log_path, LOG_FILE_SCHEMA)
+    return (amount_above(src).writeStream.foreachBatch(table_sink(out, lambda b: b.dropDuplicates(["seq"])))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or REPLAY)).start())

@@ -108,3 +108,20 @@ def test_interval_rules():
         with pytest.raises(ValueError):
             interval_ms(*bad)
     assert parse_streams(" a, ,b ,") == ["a", "b"]
+
+
+def test_pattern_picks_up_new_streams(spark, tmp_path):
+    hub = StreamHub(spark, str(tmp_path / "log"), state_dir=str(tmp_path / "state"))
+    _write(hub, spark, [("telemetry.eu", 1), ("orders", 2)], 1)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def run():
+        q = (hub.read(pattern="telemetry.*").writeStream.foreachBatch(table_sink(out))
+             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+        q.awaitTermination(120)
+
+    run()
+    _write(hub, spark, [("telemetry.us", 3), ("telemetry", 4)], 3)  # a stream first published later
+    run()
+    got = sorted((r.stream, r.seq) for r in spark.read.parquet(out).collect())
+    assert got == [("telemetry.eu", 1), ("telemetry.us", 3)]

@@ -113,3 +113,21 @@ def test_exact_listener_restart_adds_nothing(spark, base, tmp_path):
     again = sorted((r.stream, r.window_start) for r in
                    exact_listen(*args, work=str(tmp_path / "w"), close_at_end=False).collect())
     assert first == again and len(first) == len(set(first))
+
+
+def test_filter_unwindowed_stream(spark, base, tmp_path):
+    q = jobs.filter_unwindowed_stream(spark, os.path.join(base, "message_log.parquet"), str(tmp_path / "out"),
+                                      str(tmp_path / "ckpt"))
+    jobs._await(q)
+    got = {(r.seq, r.stream, r.amount) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    want = {(r.seq, r.stream, r.amount) for r in listen.filter_unwindowed(spark, base).collect()}
+    assert got == want
+
+
+def test_exact_window_counts_match_batch(spark, base, tmp_path):
+    from rivulet.streaming.exact_listen import exact_window_counts
+
+    got = {(r.stream, r.window_start): (r.n, r.late) for r in exact_window_counts(
+        spark, os.path.join(base, "message_log.parquet"), str(tmp_path / "out"), work=str(tmp_path / "w")).collect()}
+    want = {(r.stream, r.window_start): (r.n, r.late) for r in listen.stream_window_counts(spark, base).collect()}
+    assert got == want
