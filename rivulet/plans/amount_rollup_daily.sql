@@ -1,4 +1,4 @@
-WITH ev AS (SELECT DISTINCT seq, stream, sent_at, payload FROM message_log),
+WITH ev AS (SELECT DISTINCT seq, stream, sent_at, payload FROM (SELECT * REPLACE (make_timestamp(epoch_us(sent_at)) AS sent_at) FROM message_log) AS message_log),
 f AS (
   SELECT stream, CAST(sent_at AS DATE) AS day,
          CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'

@@ -1,4 +1,4 @@
-WITH ev AS (SELECT DISTINCT ON (seq) seq, stream, inbound_attachments AS i, outbound_attachments AS o FROM message_log),
+WITH ev AS (SELECT DISTINCT ON (seq) seq, stream, inbound_attachments AS i, outbound_attachments AS o FROM (SELECT * REPLACE (make_timestamp(epoch_us(sent_at)) AS sent_at) FROM message_log) AS message_log),
 a AS (SELECT stream, 'inbound' AS direction, unnest(i) AS x FROM ev
       UNION ALL
       SELECT stream, 'outbound' AS direction, unnest(o) AS x FROM ev)

@@ -1,4 +1,4 @@
-WITH ev AS (SELECT DISTINCT seq, stream, sent_at, payload FROM message_log),
+WITH ev AS (SELECT DISTINCT seq, stream, sent_at, payload FROM (SELECT * REPLACE (make_timestamp(epoch_us(sent_at)) AS sent_at) FROM message_log) AS message_log),
 m AS (SELECT *, max(sent_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 5 MINUTE AS watermark,
              (epoch_us(sent_at) // 1000 - (epoch_us(sent_at) // 1000) % 15000) AS ws
       FROM ev),

@@ -1,4 +1,4 @@
-WITH ev AS (SELECT DISTINCT seq, stream, sent_at FROM message_log),
+WITH ev AS (SELECT DISTINCT seq, stream, sent_at FROM (SELECT * REPLACE (make_timestamp(epoch_us(sent_at)) AS sent_at) FROM message_log) AS message_log),
 g AS (SELECT stream, sent_at AS gap_start,
              epoch_us(lead(sent_at) OVER (PARTITION BY stream ORDER BY sent_at, seq)) // 1000 - epoch_us(sent_at) // 1000 AS gap_ms
       FROM ev),

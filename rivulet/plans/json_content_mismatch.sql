@@ -1,4 +1,4 @@
-WITH r AS (SELECT DISTINCT request_id, path, content_type, body FROM inbound_requests),
+WITH r AS (SELECT DISTINCT request_id, path, content_type, body FROM (SELECT * REPLACE (make_timestamp(epoch_us(received_at)) AS received_at) FROM inbound_requests) AS inbound_requests),
 d AS (SELECT *, try(decode(body)) AS text FROM r
       WHERE lower(trim(split_part(content_type, ';', 1), ' ')) = 'application/json'),
 x AS (SELECT request_id, path, content_type,

@@ -1,4 +1,4 @@
-WITH ev AS (SELECT DISTINCT seq, payload FROM message_log),
+WITH ev AS (SELECT DISTINCT seq, payload FROM (SELECT * REPLACE (make_timestamp(epoch_us(sent_at)) AS sent_at) FROM message_log) AS message_log),
 j AS (SELECT seq, payload, CASE WHEN json_valid(payload) THEN json_type(payload) END AS t FROM ev)
 SELECT seq,
        CASE WHEN payload IS NULL THEN NULL WHEN t IS NULL THEN 'invalid'

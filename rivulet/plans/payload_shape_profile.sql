@@ -1,4 +1,4 @@
-WITH ev AS (SELECT DISTINCT seq, stream, payload FROM message_log),
+WITH ev AS (SELECT DISTINCT seq, stream, payload FROM (SELECT * REPLACE (make_timestamp(epoch_us(sent_at)) AS sent_at) FROM message_log) AS message_log),
 k AS (SELECT stream,
              CASE WHEN payload IS NULL THEN 'missing'
                   WHEN NOT json_valid(payload) THEN 'invalid'

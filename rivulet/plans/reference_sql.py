@@ -1,7 +1,9 @@
 """Reference SQL for jobs whose result plain SQL can state.
 
 Each ``<job>.sql`` file beside the plan modules holds DuckDB SQL over the
-Parquet tables registered as views under their names (UTC session).  The
+Parquet tables registered as views under their names.  Event and receive
+times are first turned into UTC wall-clock timestamps, so the results do not
+depend on the DuckDB session time zone.  The
 test suite runs each one and compares it with the Spark job of that name.
 The files are specifications of results, not how the jobs run.
 """

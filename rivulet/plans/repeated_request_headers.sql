@@ -1,4 +1,4 @@
-WITH r AS (SELECT DISTINCT ON (request_id) request_id, headers FROM inbound_requests),
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, headers FROM (SELECT * REPLACE (make_timestamp(epoch_us(received_at)) AS received_at) FROM inbound_requests) AS inbound_requests),
 h AS (SELECT request_id, unnest(headers) AS h, generate_subscripts(headers, 1) AS pos FROM r),
 n AS (SELECT request_id, pos, translate(h.name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS name_lower,
              h.name AS name, h.value AS value FROM h WHERE h.name IS NOT NULL)

@@ -1,4 +1,4 @@
-WITH ev AS (SELECT DISTINCT seq, sent_at, payload FROM message_log),
+WITH ev AS (SELECT DISTINCT seq, sent_at, payload FROM (SELECT * REPLACE (make_timestamp(epoch_us(sent_at)) AS sent_at) FROM message_log) AS message_log),
 f AS (
   SELECT date_trunc('hour', sent_at) AS hour_start,
          CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.device') = 'VARCHAR'

@@ -1,4 +1,4 @@
-WITH ev AS (SELECT DISTINCT seq, payload FROM message_log),
+WITH ev AS (SELECT DISTINCT seq, payload FROM (SELECT * REPLACE (make_timestamp(epoch_us(sent_at)) AS sent_at) FROM message_log) AS message_log),
 j AS (SELECT seq, payload, CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AS obj FROM ev),
 f AS (SELECT seq,
              CASE WHEN obj AND json_type(payload, '$.amount') IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT')

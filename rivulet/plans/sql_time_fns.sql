@@ -1,4 +1,4 @@
-WITH ev AS (SELECT DISTINCT seq, sent_at FROM message_log)
+WITH ev AS (SELECT DISTINCT seq, sent_at FROM (SELECT * REPLACE (make_timestamp(epoch_us(sent_at)) AS sent_at) FROM message_log) AS message_log)
 SELECT seq, CAST(hour(sent_at) AS INTEGER) AS hour, CAST(isodow(sent_at) AS INTEGER) AS iso_dow,
        date_trunc('minute', sent_at) AS minute_start, CAST(sent_at AS DATE) + 1 AS next_day,
        epoch_us(sent_at) // 1000 AS ms,

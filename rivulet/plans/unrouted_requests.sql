@@ -1,4 +1,4 @@
-WITH r AS (SELECT DISTINCT request_id, path, received_at FROM inbound_requests),
+WITH r AS (SELECT DISTINCT request_id, path, received_at FROM (SELECT * REPLACE (make_timestamp(epoch_us(received_at)) AS received_at) FROM inbound_requests) AS inbound_requests),
 u AS (SELECT path, count(*) AS requests, min(received_at) AS first_received, max(received_at) AS last_received
       FROM r WHERE path NOT IN (SELECT path FROM flow_routes) GROUP BY path),
 n AS (SELECT u.path, any_value(f.path) AS route, count(f.path) AS hits
