@@ -112,20 +112,6 @@ def is_object(v: Column) -> Column:
     return variant_type(v).startswith("OBJECT")
 
 
-def object_keys(v: Column) -> Column:
-    """Top-level keys of an object payload (NULL for other kinds)."""
-    return F.when(is_object(v), F.map_keys(F.variant_get(v, "$", "map<string,variant>")))
-
-
-def scalar_text(v: Column) -> Column:
-    """A scalar VARIANT rendered as text: strings unquoted, numbers in decimal.
-
-    Objects, arrays and JSON null give NULL.
-    """
-    t = variant_type(v)
-    return F.when(~(t.startswith("OBJECT") | t.startswith("ARRAY") | (t == "VOID")), v.cast("string"))
-
-
 def json_string(text) -> Column:
     """Text encoded as a JSON string literal (quotes and escapes added)."""
     return F.regexp_extract(F.to_json(F.array(_c(text))), r"^\[(.*)\]$", 1)

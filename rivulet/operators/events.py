@@ -60,20 +60,6 @@ def with_parsed_payload(df: DataFrame, text: str = "payload", out: str = "pv") -
     return parsed.withColumn(out, unwrap_parsed(F.col("_pw"))).drop("_pw")
 
 
-def project_events(log: DataFrame, *cols: Column | str) -> DataFrame:
-    """Project ``cols`` from the log (``pv`` may be referenced), then de-duplicate.
-
-    ``pv`` is the parsed payload; it is computed once per row and dropped
-    before the shuffle, so only scalar fields cross the network.
-    """
-    names = [c for c in cols if isinstance(c, str)]
-    need_pv = any(not isinstance(c, str) for c in cols) or "pv" in names
-    base = with_parsed_payload(log) if need_pv else log
-    if "seq" not in names:
-        cols = ("seq",) + tuple(cols)
-    return distinct_events(base.select(*cols))
-
-
 def filter_once(df: DataFrame, predicate: Column) -> DataFrame:
     """Keep the rows where ``predicate`` holds, evaluating it once per row.
 
