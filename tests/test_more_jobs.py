@@ -275,3 +275,26 @@ def test_quarantined_requests(spark, base):
     rows = requests.quarantined_requests(spark, base).collect()
     assert {r.request_id for r in rows} == want and len(rows) == len(want)
     assert {r.reason for r in rows} <= {"no_route"}
+
+
+def test_event_lag_profile(spark, base):
+    import collections
+
+    import brute_force as R
+
+    evs = R.events(base)
+    wms = R.watermarks(evs, 0)
+    lags = collections.defaultdict(list)
+    for e in evs:
+        m = wms[e["seq"]]
+        lags[e["stream"]].append(max(0, R.ms(m) - R.ms(e["sent_at"])) if m is not None else 0)
+    rows = listen.event_lag_profile(spark, base).collect()
+    assert {r.stream for r in rows} == set(lags)
+    for r in rows:
+        vals = sorted(lags[r.stream])
+        n = len(vals)
+        assert r.events == n and r.max_lag_ms == vals[-1]
+        assert abs(r.late_5min - sum(v > 300_000 for v in vals) / n) < 1e-12
+        for q, v in ((0.5, r.p50_lag_ms), (0.9, r.p90_lag_ms), (0.99, r.p99_lag_ms)):
+            lo, hi = max(1, math.floor((q - 0.01) * n)), min(n, math.ceil((q + 0.01) * n))
+            assert v in vals[lo - 1:hi]
