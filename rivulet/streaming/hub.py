@@ -73,8 +73,12 @@ class StreamHub:
 
     # -- publish ---------------------------------------------------------------------------
     def _next_seq(self) -> int:
+        """First free seq: the high-water mark kept beside the hub's state, else a scan of the log."""
         from rivulet.streaming import markers
 
+        mark = markers.read_json(self.state_dir, "next_seq")
+        if mark is not None:
+            return mark
         if not markers.is_dir(self.log_dir):
             return 0
         top = self.read_batch().agg(F.max("seq")).first()[0]
@@ -87,6 +91,8 @@ class StreamHub:
         overrides its ``stream`` column.  Missing ``sent_at`` is the current
         time, truncated to the millisecond; missing ``seq`` values are assigned
         above every seq already in the log, so they rise with append order.
+        The hub keeps the next free seq beside its state (one writer per log),
+        so a publish does not scan the log.
         """
         if stream is not None:
             df = df.withColumn("stream", F.lit(stream) if isinstance(stream, str) else stream)
@@ -103,7 +109,14 @@ class StreamHub:
                 cols.append((F.lit(offset) + F.monotonically_increasing_id()).alias("seq"))
             else:
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        df.select(*cols).write.mode("append").partitionBy("stream").parquet(self.log_dir)
+        from rivulet.streaming import markers
+
+        rows = df.select(*cols).persist()
+        top = rows.agg(F.max("seq")).first()[0]
+        rows.write.mode("append").partitionBy("stream").parquet(self.log_dir)
+        rows.unpersist()
+        if top is not None:
+            markers.write_json(self.state_dir, "next_seq", max(top + 1, markers.read_json(self.state_dir, "next_seq", 0)))
 
     def publish_stream(self, source: DataFrame, checkpoint: str | None = None, **kw):
         """Publish a streaming DataFrame of messages, one append per micro-batch."""
