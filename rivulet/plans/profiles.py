@@ -149,17 +149,19 @@ def payload_shape_profile(spark: SparkSession, base: str) -> DataFrame:
 def payload_key_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per stream and top-level payload key: how many object payloads carry it, and as null.
 
-    Each object payload yields one row per key plus one marker row (NULL key),
-    so a single aggregate gives both the key counts and the number of object
-    payloads per stream, from one scan.
+    Copies are dropped per event (with its list of keys) before the keys are
+    exploded, so the de-duplicating shuffle moves one row per event, not one
+    per key.  Each object payload then yields one row per key plus one marker
+    row (NULL key), so a single aggregate gives both the key counts and the
+    number of object payloads per stream.
     """
     log = with_parsed_payload(tables.message_log(spark, base))
     pv = F.col("pv")
     entries = F.transform(F.map_entries(F.variant_get(pv, "$", "map<string,variant>")),
                           lambda e: F.struct(e["key"].alias("field"), F.is_variant_null(e["value"]).alias("is_null")))
+    ev = distinct_events(log.select("seq", "stream", F.when(J.is_object(pv), entries).alias("entries")))
     marker = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(False).alias("is_null")))
-    rows = log.select("seq", "stream", F.explode(F.when(J.is_object(pv), F.concat(entries, marker))).alias("e"))
-    rows = distinct_events(rows.select("seq", "stream", "e.field", "e.is_null"))
+    rows = ev.select("stream", F.explode(F.concat("entries", marker)).alias("e")).select("stream", "e.field", "e.is_null")
     counts = rows.groupBy("stream", "field").agg(F.count(F.lit(1)).alias("events"),
                                                  F.sum(F.col("is_null").cast("long")).alias("null_values"))
     objects = F.max(F.when(F.col("field").isNull(), F.col("events"))).over(Window.partitionBy("stream"))
