@@ -15,9 +15,11 @@ decides lateness per event, as the batch jobs do, in two streaming stages:
    late events are gone and never hold the maximum, so Spark's watermark
    closes exactly the windows the per-event rule closes, and emits each once.
 
-The log must be appended in ``seq`` order across files (as an append log is);
-an event whose ``seq`` is not above every earlier micro-batch's is a repeat
-and is skipped.  A closing tick ends a replay.
+The log must be appended in ``seq`` order, and each micro-batch must hold
+whole appends: one append to a stream-partitioned log writes one file per
+stream with interleaved seqs, so do not cap files per trigger below that.
+An event whose ``seq`` is not above every earlier micro-batch's is then a
+repeat of an earlier append and is skipped.  A closing tick ends a replay.
 """
 
 from __future__ import annotations
