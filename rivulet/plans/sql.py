@@ -65,12 +65,14 @@ def run_query_subscriptions(spark: SparkSession, base: str) -> DataFrame:
     """Run every valid query subscription's SQL over its named streams.
 
     One row per result row: the subscription, the result's column names and the
-    row's values as text.  A query that does not analyze is logged and skipped;
-    the others still run.  Subscription definitions are configuration (a few
-    rows), so they are read on the driver to build one plan per query.
+    row's values as text.  A query that does not analyze gives one row with
+    its ``error`` instead; the others still run.  Subscription definitions are
+    configuration (a few rows), so they are read on the driver to build one
+    plan per query.
     """
     log_df = tables.message_log(spark, base)
     valid = S.valid_subscriptions(tables.subscriptions(spark, base), "query")
+    schema = "subscription_id bigint, columns array<string>, row array<string>, error string"
     parts = []
     for sub in valid.select("subscription_id", "names", "query_text").toLocalIterator():
         names = list(sub["names"])
@@ -78,14 +80,16 @@ def run_query_subscriptions(spark: SparkSession, base: str) -> DataFrame:
             names = [r["stream"] for r in log_df.select("stream").distinct().toLocalIterator()]
         try:
             result = run_sql(spark, log_df, sub["query_text"], names)
-        except Exception as exc:  # analysis errors are per subscription
+        except Exception as exc:  # analysis errors are reported per subscription
             log.warning("query subscription %s failed: %s", sub["subscription_id"], exc)
+            parts.append(spark.createDataFrame([(sub["subscription_id"], [], None, str(exc).splitlines()[0])], schema))
             continue
         rows = positional_rows(result)
         parts.append(rows.select(F.lit(sub["subscription_id"]).cast("long").alias("subscription_id"),
-                                 F.array(*[F.lit(c) for c in result.columns]).alias("columns"), "row"))
+                                 F.array(*[F.lit(c) for c in result.columns]).cast("array<string>").alias("columns"),
+                                 "row", F.lit(None).cast("string").alias("error")))
     if not parts:
-        return spark.createDataFrame([], "subscription_id bigint, columns array<string>, row array<string>")
+        return spark.createDataFrame([], schema)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

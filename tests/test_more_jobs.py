@@ -298,3 +298,21 @@ def test_event_lag_profile(spark, base):
         for q, v in ((0.5, r.p50_lag_ms), (0.9, r.p90_lag_ms), (0.99, r.p99_lag_ms)):
             lo, hi = max(1, math.floor((q - 0.01) * n)), min(n, math.ceil((q + 0.01) * n))
             assert v in vals[lo - 1:hi]
+
+
+def test_query_subscription_failure_is_reported(spark, tmp_path):
+    # made-up definitions for the test: one good query, one naming a missing column
+    from rivulet.sources.tables import SUBSCRIPTIONS
+
+    from conftest import data_dir
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    spark.read.parquet(f"{data_dir('sf0.01')}/message_log.parquet").write.parquet(str(folder / "message_log.parquet"))
+    subs = [(1, "query", "orders", None, None, None, "SELECT seq FROM orders", None),
+            (2, "query", "orders", None, None, None, "SELECT no_such_column FROM orders", None)]
+    spark.createDataFrame(subs, SUBSCRIPTIONS).write.parquet(str(folder / "subscriptions.parquet"))
+    rows = sql.run_query_subscriptions(spark, str(folder)).collect()
+    errors = [r for r in rows if r.error is not None]
+    assert [r.subscription_id for r in errors] == [2]
+    assert {r.subscription_id for r in rows if r.error is None} == {1}
