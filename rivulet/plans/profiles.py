@@ -16,7 +16,6 @@ from rivulet.functions import utc as U
 from rivulet.functions import json as J
 from rivulet.operators import batching as B
 from rivulet.operators.events import distinct_events, filter_once, with_parsed_payload
-from rivulet.operators.joins import join_small
 from rivulet.sources import tables
 
 HOUR_MS = 3_600_000

@@ -1,7 +1,5 @@
 """Each job against a brute-force version on the shared tables and the odd copy."""
 
-import pytest
-
 from rivulet.plans import archive, listen, profiles, requests, sql, subscription_jobs
 
 import brute_force as R

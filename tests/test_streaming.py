@@ -125,3 +125,43 @@ def test_pattern_picks_up_new_streams(spark, tmp_path):
     run()
     got = sorted((r.stream, r.seq) for r in spark.read.parquet(out).collect())
     assert got == [("telemetry.eu", 1), ("telemetry.us", 3)]
+
+
+def test_callback_sink_delivers_positional_rows(spark, tmp_path):
+    from rivulet.streaming.sinks import callback_sink
+
+    hub = StreamHub(spark, str(tmp_path / "log"), state_dir=str(tmp_path / "state"))
+    _write(hub, spark, [("x", 1), ("x", 2)], 1)
+    target = str(tmp_path / "delivered")
+
+    def deliver(values, batch_id):
+        with open(target, "a") as fh:
+            fh.write(f"{batch_id}:{values}\n")
+
+    q = hub.query("SELECT seq, MEL('message.inboundProperties.foo', message)::string AS foo FROM x", "x",
+                  callback_sink(deliver), trigger={"availableNow": True})
+    q.awaitTermination(120)
+    lines = sorted(open(target).read().splitlines())
+    assert lines == ["0:[1, None]", "0:[2, None]"]
+
+
+def test_publish_stream_appends_each_micro_batch(spark, tmp_path):
+    hub = StreamHub(spark, str(tmp_path / "log"), state_dir=str(tmp_path / "state"))
+    src_dir = tmp_path / "incoming"
+    rows = [(T0 + dt.timedelta(seconds=i), "orders", '{"n":%d}' % i) for i in range(3)]
+    spark.createDataFrame(rows, "sent_at timestamp, stream string, payload string").coalesce(1).write.parquet(str(src_dir))
+    source = spark.readStream.schema("sent_at timestamp, stream string, payload string").parquet(str(src_dir))
+    q = hub.publish_stream(source, checkpoint=str(tmp_path / "ckpt"))
+    q.processAllAvailable()
+    q.stop()
+    published = hub.read_batch().collect()
+    assert sorted(r.payload for r in published) == ['{"n":0}', '{"n":1}', '{"n":2}']
+    assert len({r.seq for r in published}) == 3 and all(r.root_id for r in published)
+
+
+def test_split_batches_positions(spark):
+    from rivulet.operators.batching import split_batches
+
+    batches = spark.createDataFrame([("x", 0, [5, 3, 9]), ("y", 0, [7])], "stream string, w int, seqs array<bigint>")
+    got = sorted(tuple(r) for r in split_batches(batches, ["stream", "w"]).collect())
+    assert got == [("x", 0, 0, 5), ("x", 0, 1, 3), ("x", 0, 2, 9), ("y", 0, 0, 7)]
