@@ -9,6 +9,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from rivulet.plans import archive, listen, profiles, requests, sketches, sql, subscription_jobs
 
 _MODULES = (listen, profiles, sketches, requests, sql, subscription_jobs, archive)
@@ -21,8 +23,8 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "base"]:
+            sig = inspect.signature(fn)
+            if list(sig.parameters)[:2] == ["spark", "base"] and sig.return_annotation in ("DataFrame", DataFrame):
                 found[name] = fn
     return found
 

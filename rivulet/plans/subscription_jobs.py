@@ -23,18 +23,27 @@ def _stream_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def subscription_coverage(spark: SparkSession, base: str) -> DataFrame:
-    """Per valid subscription: streams and events it reaches, and names matching no stream."""
+    """Per valid subscription: streams and events it reaches, and names matching no stream.
+
+    A subscription naming ``*`` reaches every stream, so its figures are the
+    log's totals (two numbers, read on the driver); no subscription is paired
+    with every stream.
+    """
     valid = S.valid_subscriptions(tables.subscriptions(spark, base))
     counts = _stream_events(spark, base)
-    pairs = S.subscription_streams(valid, counts.select("stream"))
-    reached = join_small(pairs, counts, "stream").groupBy("subscription_id").agg(
+    named = valid.select("subscription_id", F.explode("names").alias("stream")).distinct()
+    explicit = named.where(F.col("stream") != "*")
+    reached = join_small(explicit, counts, "stream").groupBy("subscription_id").agg(
         F.count(F.lit(1)).alias("streams"), F.sum("events").alias("events"))
-    names = valid.select("subscription_id", F.explode("names").alias("stream")).where(F.col("stream") != "*")
-    unknown = join_small(names, counts.select("stream"), "stream", "left_anti").groupBy("subscription_id").agg(
+    totals = counts.agg(F.count(F.lit(1)).alias("streams"), F.sum("events").alias("events")).first()
+    star = named.where(F.col("stream") == "*").select("subscription_id", F.lit(True).alias("star"))
+    unknown = join_small(explicit, counts.select("stream"), "stream", "left_anti").groupBy("subscription_id").agg(
         F.sort_array(F.collect_set("stream")).alias("unknown"))
-    out = valid.select("subscription_id").join(reached, "subscription_id", "left").join(unknown, "subscription_id", "left")
-    return out.select("subscription_id", F.coalesce("streams", F.lit(0)).cast("long").alias("streams"),
-                      F.coalesce("events", F.lit(0)).cast("long").alias("events"),
+    out = (valid.select("subscription_id").join(reached, "subscription_id", "left")
+           .join(star, "subscription_id", "left").join(unknown, "subscription_id", "left"))
+    streams = F.when(F.col("star"), F.lit(totals["streams"] or 0)).otherwise(F.coalesce("streams", F.lit(0)))
+    events = F.when(F.col("star"), F.lit(totals["events"] or 0)).otherwise(F.coalesce("events", F.lit(0)))
+    return out.select("subscription_id", streams.cast("long").alias("streams"), events.cast("long").alias("events"),
                       F.coalesce("unknown", F.array().cast("array<string>")).alias("unknown"))
 
 
