@@ -66,3 +66,18 @@ def test_watermark_is_running_max_of_earlier_seqs(spark, items, rows_per_range):
     got = {r.seq: r.watermark for r in with_watermark(ev, 300_000, rows_per_range=rows_per_range).collect()}
     rows = [r.asDict() for r in ev.collect()]
     assert got == R.watermarks(rows, 300_000)
+
+
+def test_sharded_batches_hold_the_same_messages(spark):
+    from rivulet.operators.batching import collect_batches, with_window
+
+    # made-up events: one hot stream and one quiet one
+    rows = [(i, "hot" if i % 5 else "quiet", T0 + dt.timedelta(milliseconds=37 * i)) for i in range(2000)]
+    ev = with_window(spark.createDataFrame(rows, "seq long, stream string, sent_at timestamp"), 15_000)
+    keys = ["stream", "window_start"]
+    whole = {(r.stream, r.window_start): list(r.seqs) for r in collect_batches(ev, keys).collect()}
+    parts = {}
+    for r in collect_batches(ev, keys, shards=4).collect():
+        assert list(r.seqs) == sorted(r.seqs)
+        parts.setdefault((r.stream, r.window_start), []).extend(r.seqs)
+    assert {k: sorted(v) for k, v in parts.items()} == whole
