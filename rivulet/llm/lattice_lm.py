@@ -9,6 +9,10 @@ adds one more path for each word it has seen, the word as a whole, with the
 word's own frequency.  A constant taken off every count pays for the subword
 paths, so that the probabilities of all texts sum to at most one.
 
+Texts come in kinds, such as languages.  Each kind has word frequencies of its
+own, which fall back on the model above in the same way, and the probability
+of a text is its mean over all kinds: its own kind need not be known.
+
 Words that make up more than one in ``COMMON`` tokens, at most that many, are
 scored from a table sent to all executors; the others are joined.
 """
@@ -30,6 +34,8 @@ COMMON = 300_000
 ROUNDS = 2
 #: Counting tasks hand on their counts whenever they hold this many words.
 HELD_WORDS = 500_000
+#: The most frequent kinds of text have frequencies of their own, all others share one set.
+KINDS = 8
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STOP = ""
@@ -123,27 +129,46 @@ def lattices(words: list[str], first: Pieces, later: Pieces, longest: int) -> It
             yield part, Lattice(np.frombuffer(text, "<u4").reshape(len(part), size), first, later, longest)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the words, and of the ends under the empty word, in all texts and in those to learn from."""
-    seen = Counter(), Counter()
+def _count(kinds: int):
+    """Counts of the words, and of the ends under the empty word, for each kind learnt from and for all other texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = [Counter() for _ in range(kinds + 1)]
+
+        def flush():
+            words = list(set().union(*seen))
+            counts = [pa.array([c[w] for w in words], pa.int64()) for c in seen]
+            for c in seen:
+                c.clear()
+            return pa.record_batch([pa.array(words, pa.binary()).cast(pa.string()), *counts], ["word", *_counts(kinds), "unread"])
+
+        for batch in blocks(batches):
+            raw, where = text_buffer(batch.column(0))
+            text = raw.tobytes().lower()
+            for start, stop, kind in zip(where[:-1], where[1:], batch.column(1).to_pylist()):
+                seen[kind].update(text[start:stop].split())
+                seen[kind][b""] += 1
+            if sum(map(len, seen)) > HELD_WORDS:
+                yield flush()
+        yield flush()
+    return run
+
+
+def _counts(kinds: int) -> list[str]:
+    return [f"c{i}" for i in range(kinds)]
+
+
+def _kind_numbers(rows: DataFrame) -> tuple[Column, int]:
+    """The number of each row's kind, and how many numbers there are."""
+    found = rows.where("learnt").groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(KINDS - 1).collect()
+    number = F.lit(len(found))
+    for i, row in enumerate(found):
+        number = F.when(F.col("kind").eqNullSafe(F.lit(row["kind"])), i).otherwise(number)
+    return number.cast("int"), len(found) + 1
 
-    def flush():
-        words = list(seen[0] | seen[1])
-        out = pa.record_batch([pa.array(words, pa.binary()).cast(pa.string()), pa.array([seen[0][w] for w in words], pa.int64()),
-                               pa.array([seen[1][w] for w in words], pa.int64())], ["word", "unread", "learnt"])
-        seen[0].clear()
-        seen[1].clear()
-        return out
 
-    for batch in blocks(batches):
-        raw, where = text_buffer(batch.column(0))
-        text = raw.tobytes().lower()
-        for start, stop, learn in zip(where[:-1], where[1:], batch.column(1).to_pylist()):
-            seen[learn].update(text[start:stop].split())
-            seen[learn][b""] += 1
-        if len(seen[0]) + len(seen[1]) > HELD_WORDS:
-            yield flush()
-    yield flush()
+def _taken(once: int, twice: int) -> float:
+    """What to take off every count, from the numbers of words seen once and twice."""
+    return once / (once + 2 * twice) if once and twice else 0.5
 
 
 def _refined(words: DataFrame, first: Pieces, later: Pieces, longest: int) -> tuple[Pieces, Pieces]:
@@ -163,11 +188,12 @@ def _refined(words: DataFrame, first: Pieces, later: Pieces, longest: int) -> tu
     return _normal(first[0], counts[:len(first[0])]), _normal(later[0], counts[len(first[0]):])
 
 
-def score(docs: DataFrame, pieces: Iterable[tuple[str, float]], learn: Column, id_col: str = "doc_id",
-          text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, pieces: Iterable[tuple[str, float]], learn: Column, kind: Column | None = None,
+          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every text under a model learnt from the rows where ``learn`` holds.
 
-    ``A-Z`` are lower-cased; the tokens of a text are its words, cut at white
+    ``kind`` names the kind of a text that is learnt from (null is a kind, too);
+    scoring doesn't look at it.  ``A-Z`` are lower-cased; the tokens of a text are its words, cut at white
     space, and one end.  Returns one row per input row: the id, ``learnt``
     (whether the row was learnt from), ``n_tokens``, ``n_known`` (tokens seen
     in learning), ``train_tokens`` (all tokens learnt from), ``base_score``
@@ -176,37 +202,53 @@ def score(docs: DataFrame, pieces: Iterable[tuple[str, float]], learn: Column, i
     """
     pieces = list(pieces)
     longest = max(len(p) for p, _ in pieces)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learnt"))
-    counted = rows.select("text", "learnt").mapInArrow(_count, "word string, unread long, learnt long")
-    words = saved(counted.groupBy("word").agg(F.sum("learnt").alias("c"), F.sum(F.col("learnt") + F.col("unread")).alias("n")), "words")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learnt"),
+                       (F.lit(None) if kind is None else kind).cast("string").alias("kind"))
+    number, kinds = _kind_numbers(rows)
+    counts = _counts(kinds)
+    counted = rows.select("text", F.when(F.col("learnt"), number).otherwise(kinds).alias("kind"))
+    counted = counted.mapInArrow(_count(kinds), f"word string, {', '.join(c + ' long' for c in counts)}, unread long")
+    sums = counted.groupBy("word").agg(*[F.sum(c).alias(c) for c in (*counts, "unread")])
+    words = saved(sums.withColumn("c", sum(map(F.col, counts[1:]), F.col(counts[0]))), "words")
     known = F.col("c") > 0
-    n, v, once, twice, tokens = words.agg(F.sum("c"), F.count_if(known), F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2), F.sum("n")).first()
-    n, tokens = n or 0, tokens or 0
+    totals = words.agg(F.sum(F.col("c") + F.col("unread")), *[
+        f for c in ("c", *counts) for f in (F.sum(c), F.count_if(F.col(c) > 0), F.count_if(F.col(c) == 1), F.count_if(F.col(c) == 2))]).first()
+    tokens, (n, v, once, twice), *of_kind = totals[0] or 0, *([x or 0 for x in totals[i:i + 4]] for i in range(1, len(totals), 4))
+    ends = np.array([(words.where("word = ''").select(*counts).first() or [0] * kinds)], np.float64)[0] + 0.5
+    shares = ends / ends.sum()
     first, later = piece_weights(pieces)
     for _ in range(ROUNDS):
         first, later = _refined(words.where(known & (F.col("word") != "")), first, later, longest)
-    taken = once / (once + 2 * twice) if once and twice else 0.5
+    taken = _taken(once, twice)
     # One more end than was seen, so that an end is possible before anything has been learnt.
     total, subwords = n + 1, (taken * v / (n + 1) if n else 1.0)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spelt, c = np.full(batch.num_rows, -np.inf), batch.column(1).to_numpy()
-            for places, lattice in lattices(batch.column(0).to_pylist(), first, later, longest):
+            spelt, (word, c, _, *by_kind) = np.full(batch.num_rows, -np.inf), batch.columns
+            c = c.to_numpy()
+            for places, lattice in lattices(word.to_pylist(), first, later, longest):
                 spelt[places] = lattice.forward()[-1]
-            end = np.array(batch.column(0).to_pylist(), object) == ""
-            whole = (np.maximum(c - taken, 0) + end) / total
+            end = np.array(word.to_pylist(), object) == ""
             with np.errstate(divide="ignore"):
-                score = np.logaddexp(np.log(whole), np.log(subwords) + spelt) / np.log(10)
+                overall = np.logaddexp(np.log((np.maximum(c - taken, 0) + end) / total), np.log(subwords) + spelt)
+                scores = []
+                for count, (size, distinct, *rare) in zip(by_kind, of_kind):
+                    off = _taken(*rare)
+                    own = np.log(np.maximum(count.to_numpy() - off, 0) / max(size, 1))
+                    scores.append(pa.array(np.logaddexp(own, np.log(off * distinct / size if size else 1.0) + overall) / np.log(10)))
             base = np.log10((c + 0.5) / (n + 0.5 * (v + 1)))
-            yield pa.record_batch([batch.column(0), batch.column(2), pa.array((c > 0).astype(np.int64)), pa.array(base),
-                                   pa.array(score)], ["word", "n", "known", "base", "score"])
+            yield pa.record_batch([word, batch.column(2), pa.array((c > 0).astype(np.int64)), pa.array(base), *scores],
+                                  ["word", "n", *measures])
 
-    weighed = saved(words.select("word", "c", "n").mapInArrow(weigh, "word string, n long, known long, base double, score double"), "weighed")
+    measures = ["known", "base", *[f"s{i}" for i in range(kinds)]]
+    doubles = ", ".join(f"{m} double" for m in measures[1:])
+    weighed = words.select("word", "c", (F.col("c") + F.col("unread")).alias("n"), *counts)
+    weighed = saved(weighed.mapInArrow(weigh, f"word string, n long, known long, {doubles}"), "weighed")
     common = weighed.where(F.col("n") * COMMON > tokens).toPandas()
     places = {word.encode(): i for i, word in enumerate(common["word"])}
-    values = common[["known", "base", "score"]].to_numpy(np.float64)
-    end = np.array(weighed.where("word = ''").select("known", "base", "score").first() or (0, 0.0, 0.0), np.float64)
+    values = common[measures].to_numpy(np.float64)
+    end = np.array(weighed.where("word = ''").select(*measures).first() or [0.0] * len(measures), np.float64)
     table = docs.sparkSession.sparkContext.broadcast((places, values, end))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,14 +266,17 @@ def score(docs: DataFrame, pieces: Iterable[tuple[str, float]], learn: Column, i
             rare = pa.array(rest, pa.list_(pa.binary()))
             rare = pa.ListArray.from_arrays(rare.offsets, rare.values.cast(pa.string()))
             yield pa.record_batch([batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), *map(pa.array, sums.T), rare],
-                                  ["id", "learnt", "n_tokens", "known", "base", "score", "rare"])
+                                  ["id", "learnt", "n_tokens", *measures, "rare"])
 
-    kind = rows.schema["id"].dataType.simpleString()
-    read_rows = rows.mapInArrow(read, f"id {kind}, learnt boolean, n_tokens long, known double, base double, score double, rare array<string>")
+    id_type = rows.schema["id"].dataType.simpleString()
+    read_rows = rows.drop("kind").mapInArrow(
+        read, f"id {id_type}, learnt boolean, n_tokens long, known double, {doubles}, rare array<string>")
     texts = saved(read_rows.withColumn("row", F.monotonically_increasing_id()), "texts")
     others = texts.select("row", F.explode("rare").alias("word")).join(weighed.drop("n"), "word")
-    others = others.groupBy("row").agg(*[F.sum(x).alias(f"more_{x}") for x in ("known", "base", "score")])
-    summed = {x: F.col(x) + F.coalesce(f"more_{x}", F.lit(0)) for x in ("known", "base", "score")}
-    return texts.drop("rare").join(others, "row", "left").select(
-        F.col("id").alias(id_col), "learnt", "n_tokens", summed["known"].cast("long").alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"), summed["base"].alias("base_score"), summed["score"].alias("score"))
+    others = others.groupBy("row").agg(*[F.sum(m).alias(f"more_{m}") for m in measures])
+    total_of = {m: F.col(m) + F.coalesce(f"more_{m}", F.lit(0)) for m in measures}
+    summed = texts.drop("rare").join(others, "row", "left").select("id", "learnt", "n_tokens", *[c.alias(m) for m, c in total_of.items()])
+    best = F.array_max(F.array(*measures[2:]))
+    mean = sum(F.lit(float(share)) * F.pow(F.lit(10.0), F.col(m) - best) for share, m in zip(shares, measures[2:]))
+    return summed.select(F.col("id").alias(id_col), "learnt", "n_tokens", F.col("known").cast("long").alias("n_known"),
+                         F.lit(n).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), (best + F.log10(mean)).alias("score"))

@@ -97,5 +97,5 @@ def _scored_pieces() -> list[tuple[str, float]]:
 
 def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     """Log10 probability of every document; fold 1 of 5 is held out from the model."""
-    scored = lattice_lm.score(_table(spark, base, "documents"), _scored_pieces(), remainder("doc_id", 5) != 1)
+    scored = lattice_lm.score(_table(spark, base, "documents"), _scored_pieces(), remainder("doc_id", 5) != 1, F.col("lang"))
     return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
