@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -25,7 +26,10 @@ from rivulet.llm.text_blocks import blocks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: A worker keeps the ids of at most this many words, then starts afresh.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 500_000
+#: Words of up to this many bytes are merged by plain search.
+SHORT = 40
+_NO_RANK = 1 << 40
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,11 +41,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one word.
 
-    The possible merges wait in a heap, so a word of any length takes time in
-    proportion to its length and the logarithm of it.
+    In a long word, the possible merges wait in a heap, so that its time grows
+    with its length and the logarithm of it.
     """
     if word in ranks:
         return [ranks[word]]
+    if len(word) <= SHORT:
+        parts = [word[i:i + 1] for i in range(len(word))]
+        scores = [ranks.get(word[i:i + 2], _NO_RANK) for i in range(len(word) - 1)]
+        while scores and (best := min(scores)) < _NO_RANK:
+            at = scores.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at < len(scores):
+                scores[at] = ranks.get(parts[at] + parts[at + 1], _NO_RANK)
+            if at:
+                scores[at - 1] = ranks.get(parts[at - 1] + parts[at], _NO_RANK)
+        return [ranks[part] for part in parts]
     ends = list(range(1, len(word) + 1)) + [len(word)]
     before = list(range(-1, len(word)))
     merges = [(rank, i, i + 2) for i in range(len(word) - 1) if (rank := ranks.get(word[i:i + 2])) is not None]
@@ -71,21 +87,25 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     ``tokens_sha256``, the digest of the ids as little-endian 32-bit integers.
     A null text is empty and has no tokens.  Other input columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    # The second map is filled by each worker, which keeps it from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, {}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, ranks, known = regex.compile(SPLIT_PATTERN).findall, shared.value, {}
+        split, (ranks, known) = regex.compile(SPLIT_PATTERN).findall, shared.value
 
-        def coded(word: str) -> bytes:
-            ids = known.get(word)
-            if ids is None:
-                if len(known) >= KEPT_WORDS:
+        def coded(words: list[str]) -> bytes:
+            try:
+                return b"".join(map(known.__getitem__, words))
+            except KeyError:
+                if len(known) > KEPT_WORDS:
                     known.clear()
-                ids = known[word] = np.array(encode_word(word.encode(), ranks), "<u4").tobytes()
-            return ids
+                for word in words:
+                    if word not in known:
+                        known[word] = array("I", encode_word(word.encode(), ranks)).tobytes()
+                return b"".join(map(known.__getitem__, words))
 
         for batch in blocks(batches):
-            texts = [b"".join(map(coded, split(text or ""))) for text in batch.column(1).to_pylist()]
+            texts = [coded(split(text or "")) for text in batch.column(1).to_pylist()]
             offsets = np.append(0, np.cumsum([len(x) // 4 for x in texts])).astype(np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(texts), "<i4")))
             digests = pa.array([hashlib.sha256(x).hexdigest() for x in texts], pa.string())
@@ -101,13 +121,17 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = {rank: piece for piece, rank in shared.value.items()}.__getitem__
+        pieces = np.full(max(shared.value.values(), default=0) + 1, None, object)
+        for piece, rank in shared.value.items():
+            pieces[rank] = piece
         for batch in batches:
             tokens = batch.column(batch.schema.get_field_index("tokens"))
+            ids, ends = tokens.values.to_numpy(), tokens.offsets.to_numpy()
             for start in range(0, batch.num_rows, 500):
-                texts = [None if ids is None else b"".join(map(piece, ids)) for ids in tokens.slice(start, 500).to_pylist()]
                 part = batch.slice(start, 500)
-                yield pa.record_batch([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "decoded"])
+                texts = [b"".join(pieces[ids[ends[i]:ends[i + 1]]].tolist()) for i in range(start, start + part.num_rows)]
+                absent = tokens.slice(start, 500).is_null().to_numpy(zero_copy_only=False)
+                yield pa.record_batch([*part.columns, pa.array(texts, pa.binary(), mask=absent)], [*part.schema.names, "decoded"])
 
     rows = encoded.drop("decoded")
     return rows.mapInArrow(run, rows.withColumn("decoded", F.lit(None).cast("binary")).schema)

@@ -31,7 +31,7 @@ from rivulet.llm.storage import saved
 from rivulet.llm.text_blocks import blocks, text_buffer
 
 COMMON = 300_000
-ROUNDS = 2
+ROUNDS = 1
 #: Counting tasks hand on their counts whenever they hold this many words.
 HELD_WORDS = 500_000
 #: The most frequent kinds of text have frequencies of their own, all others share one set.
@@ -39,8 +39,8 @@ KINDS = 8
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STOP = ""
-#: Weights of the pieces by (hash of the piece), for word-initial and for continuing ones: sorted hashes and log weights.
-Pieces = tuple[np.ndarray, np.ndarray]
+#: The sorted hashes of pieces, their log weights, and which leading 20 bits occur among the hashes.
+Pieces = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _hash(piece: str) -> int:
@@ -66,57 +66,72 @@ def piece_weights(pieces: Iterable[tuple[str, float]], mark: str = "▁") -> tup
 
 
 def _normal(keys: np.ndarray, weights: np.ndarray) -> Pieces:
-    return keys, np.log(weights / weights.sum())
+    leading = np.zeros(1 << 20, bool)
+    leading[keys >> np.uint64(44)] = True
+    return keys, np.log(weights / weights.sum()), leading
 
 
 def _find(pieces: Pieces, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each hash among the pieces, -1 for none, and its log weight."""
-    at = np.minimum(np.searchsorted(pieces[0], hashes), len(pieces[0]) - 1)
-    known = pieces[0][at] == hashes
-    return np.where(known, at, -1), np.where(known, pieces[1][at], -np.inf)
+    """Which of the hashes are pieces, and the places of these pieces."""
+    keys, _, leading = pieces
+    rows = np.flatnonzero(leading[hashes >> np.uint64(44)])
+    at = np.minimum(np.searchsorted(keys, hashes[rows]), len(keys) - 1)
+    known = keys[at] == hashes[rows]
+    return rows[known], at[known]
 
 
 class Lattice:
-    """The subword lattices of words of one length, given as rows of code points."""
+    """The subword lattices of words of one length, given as rows of code points.
+
+    An arc is a start (-1 for the beginning of the word), an end, the words
+    that have it, and the side and places of its pieces.
+    """
 
     def __init__(self, letters: np.ndarray, first: Pieces, later: Pieces, longest: int):
         self.n, self.size = letters.shape
-        self.stop, self.arcs = _find(later, np.array([_hash(_STOP)], np.uint64)), []
-        codes, rare = letters.astype(np.uint64) + np.uint64(1), later[1].min() - np.log(1 << 17)
-        empty = _find(first, np.zeros(1, np.uint64))
-        self.arcs.append((-1, 0, 0, np.repeat(empty[0], self.n), np.repeat(empty[1], self.n)))
+        self.weights, codes = (first[1], later[1]), letters.astype(np.uint64) + np.uint64(1)
+        self.rare = later[1].min() - np.log(1 << 17)
+        self.stop = int(_find(later, np.array([_hash(_STOP)], np.uint64))[1][0])
+        empty = int(_find(first, np.zeros(1, np.uint64))[1][0])
+        self.arcs = [(-1, 0, np.arange(self.n), 0, np.full(self.n, empty))]
         for start in range(self.size):
             total = np.zeros(self.n, np.uint64)
             for end in range(start + 1, min(start + longest, self.size) + 1):
                 total = total * _BASE + codes[:, end - 1]
                 if start == 0:
-                    self.arcs.append((-1, end, 0, *_find(first, total)))
-                place, weight = _find(later, total)
-                if end == start + 1:
-                    weight = np.where(place < 0, rare, weight)
-                self.arcs.append((start, end, 1, place, weight))
-        self.arcs = [arc for arc in self.arcs if np.isfinite(arc[4]).any()]
+                    rows, places = _find(first, total)
+                    self.arcs.append((-1, end, rows, 0, places))
+                rows, places = _find(later, total)
+                self.arcs.append((start, end, rows, 1, places))
+                if end == start + 1 and len(rows) < self.n:
+                    rest = np.setdiff1d(np.arange(self.n), rows, assume_unique=True)
+                    self.arcs.append((start, end, rest, 1, None))
+        self.arcs = sorted((arc for arc in self.arcs if len(arc[2])), key=lambda arc: arc[0])
+
+    def _weight(self, side: int, places: np.ndarray | None) -> np.ndarray | float:
+        return self.rare if places is None else self.weights[side][places]
 
     def forward(self) -> np.ndarray:
-        """Log weight of all paths from the beginning to each place; the last column is the whole word's, stop included."""
+        """Log weight of all paths from the beginning to each place; the last row is the whole word's, stop included."""
         total = np.full((self.size + 2, self.n), -np.inf)
-        for start, end, _, _, weight in sorted(self.arcs, key=lambda arc: arc[0]):
-            total[end] = np.logaddexp(total[end], weight + (total[start] if start >= 0 else 0))
-        total[-1] = total[-2] + self.stop[1]
+        for start, end, rows, side, places in self.arcs:
+            here = self._weight(side, places) + (total[start, rows] if start >= 0 else 0)
+            total[end, rows] = np.logaddexp(total[end, rows], here)
+        total[-1] = total[-2] + self.weights[1][self.stop]
         return total
 
     def expected(self, counts: tuple[np.ndarray, np.ndarray]) -> None:
         """Add how often each piece is expected in the words."""
         ahead, behind = self.forward(), np.full((self.size + 1, self.n), -np.inf)
-        behind[-1] = self.stop[1]
-        for start, end, side, place, weight in sorted(self.arcs, key=lambda arc: -arc[0]):
-            onward = weight + behind[end]
-            share = np.exp(onward + (ahead[start] if start >= 0 else 0) - ahead[-1])
+        behind[-1] = self.weights[1][self.stop]
+        for start, end, rows, side, places in reversed(self.arcs):
+            onward = self._weight(side, places) + behind[end, rows]
+            if places is not None:
+                share = np.exp(onward + (ahead[start, rows] if start >= 0 else 0) - ahead[-1, rows])
+                counts[side][:] += np.bincount(places, share, len(counts[side]))
             if start >= 0:
-                behind[start] = np.logaddexp(behind[start], onward)
-            used = place >= 0
-            counts[side][:] += np.bincount(place[used], share[used], len(counts[side]))
-        counts[1][self.stop[0]] += self.n
+                behind[start, rows] = np.logaddexp(behind[start, rows], onward)
+        counts[1][self.stop] += self.n
 
 
 def lattices(words: list[str], first: Pieces, later: Pieces, longest: int) -> Iterator[tuple[np.ndarray, Lattice]]:
