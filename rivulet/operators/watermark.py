@@ -27,27 +27,27 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Largest number of ranges; the per-range table is broadcast, so its size is
-#: bounded by this many rows of two longs.
-MAX_RANGES = 200_000
-
-
 def with_seq_ranges(events: DataFrame, rows_per_range: int, n: int | None = None,
-                    splits: list[float] | None = None) -> tuple[DataFrame, list[float] | None]:
+                    splits: list[float] | None = None, source: DataFrame | None = None) -> tuple[DataFrame, list[float] | None]:
     """Add ``rng``, a range id that never decreases as ``seq`` rises; also return the cut points.
 
     ``n`` is the number of rows or an upper bound of it (such as the raw row
     count of the scanned table, which Parquet answers from its footers); it
     only sizes the ranges.  ``splits`` reuses the cut points of an earlier call.
-    The cut points are read on the driver: at most :data:`MAX_RANGES` numbers.
+    The cut points come from the ``seq`` of ``source`` (raw rows, copies
+    allowed; by default ``events``), so that the events need not be computed
+    for them.  They are read on the driver: one number per range.
     """
     if splits is None:
-        n = events.count() if n is None else n
-        ranges = max(1, min(MAX_RANGES, math.ceil(n / max(1, rows_per_range))))
-        if splits is None:
+        source = events if source is None else source
+        n = source.count() if n is None else n
+        ranges = max(1, math.ceil(n / max(1, rows_per_range)))
+        if ranges == 1:
             return events.withColumn("rng", F.lit(0)), None
         probs = [i / ranges for i in range(1, ranges)]
-        cuts = events.select(F.percentile_approx(F.col("seq").cast("double"), probs, 10 * ranges).alias("q")).first()["q"]
+        cuts = source.select(F.percentile_approx(F.col("seq").cast("double"), probs, 10 * ranges).alias("q")).first()["q"]
+        if cuts is None:
+            return events.withColumn("rng", F.lit(0)), None
         splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
     from pyspark.ml.feature import Bucketizer
 
@@ -64,7 +64,7 @@ def with_prior_max(events: DataFrame, ts: str = "sent_at", rows_per_range: int =
     ``source`` (``seq`` and ``ts`` of the raw rows, copies allowed) feeds the
     per-range maxima, which need no de-duplication; it defaults to ``events``.
     """
-    ranged, splits = with_seq_ranges(events, rows_per_range, n)
+    ranged, splits = with_seq_ranges(events, rows_per_range, n, source=source)
     inside = Window.partitionBy("rng").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     with_inside = ranged.withColumn("_inside_before", F.max(ts).over(inside))
     if splits is None:
@@ -79,6 +79,23 @@ def with_prior_max(events: DataFrame, ts: str = "sent_at", rows_per_range: int =
     return joined.withColumn("prior_max", prior).drop("rng", "_ranges_before", "_inside_before")
 
 
+def with_position_groups(events: DataFrame, size: int, rows_per_range: int = 2_000_000, n: int | None = None,
+                         source: DataFrame | None = None) -> DataFrame:
+    """Add ``position_group``: consecutive numbers for up to ``size`` neighbouring events in ``seq`` order.
+
+    Positions are counted inside each range of ``seq``; a range begins a new
+    group, whose number follows from the counts of the ranges before it.
+    """
+    ranged, _ = with_seq_ranges(events, rows_per_range, n, source=source)
+    groups = ranged.groupBy("rng").agg(F.ceil(F.count("*") / size).alias("_groups"))
+    before = Window.orderBy("rng").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = groups.select("rng", F.coalesce(F.sum("_groups").over(before), F.lit(0)).alias("_first"))
+    place = F.row_number().over(Window.partitionBy("rng").orderBy("seq")) - 1
+    numbered = ranged.withColumn("_place", place).join(F.broadcast(firsts), "rng")
+    return numbered.withColumn("position_group", (F.col("_first") + F.floor(F.col("_place") / size)).cast("long")).drop(
+        "rng", "_first", "_place")
+
+
 def with_watermark(events: DataFrame, delay_ms: int, ts: str = "sent_at",
                    rows_per_range: int = 2_000_000, n: int | None = None,
                    source: DataFrame | None = None) -> DataFrame:

@@ -50,9 +50,17 @@ def register_stream_tables(spark: SparkSession, log_df: DataFrame, streams: list
 
 
 def run_sql(spark: SparkSession, log_df: DataFrame, query: str, streams: list[str]) -> DataFrame:
-    """Run one SQL query over the named streams as tables."""
+    """Run one SQL query over the named streams as tables.
+
+    The tables exist only while the query is analysed, so a query reads the
+    streams it was given and no others.
+    """
     register_stream_tables(spark, log_df, streams)
-    return spark.sql(query)
+    try:
+        return spark.sql(query)
+    finally:
+        for name in set(streams):
+            spark.catalog.dropTempView(name)
 
 
 def positional_rows(df: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ class StreamHub:
             return mark
         if not markers.is_dir(self.log_dir):
             return 0
-        top = self.read_batch().agg(F.max("seq")).first()[0]
+        top = self.read_batch(ticks=True).agg(F.max("seq")).first()[0]
         return 0 if top is None else top + 1
 
     def send(self, df: DataFrame, stream: str | Column | None = None, seq_offset: int | None = None) -> None:
@@ -113,10 +113,10 @@ class StreamHub:
 
         rows = df.select(*cols).persist()
         top = rows.agg(F.max("seq")).first()[0]
+        if top is not None:  # taken before the append, so that a crash leaves a gap and never a number used twice
+            markers.write_json(self.state_dir, "next_seq", max(top + 1, markers.read_json(self.state_dir, "next_seq", 0)))
         rows.write.mode("append").partitionBy("stream").parquet(self.log_dir)
         rows.unpersist()
-        if top is not None:
-            markers.write_json(self.state_dir, "next_seq", max(top + 1, markers.read_json(self.state_dir, "next_seq", 0)))
 
     def publish_stream(self, source: DataFrame, checkpoint: str | None = None, **kw):
         """Publish a streaming DataFrame of messages, one append per micro-batch."""
@@ -133,13 +133,17 @@ class StreamHub:
         self.send(row, stream=TICK_STREAM, seq_offset=self._next_seq())
 
     # -- read ------------------------------------------------------------------------------
-    def read_batch(self) -> DataFrame:
-        return self.spark.read.schema(LOG_FILE_SCHEMA).parquet(self.log_dir).select(*MESSAGE_LOG.fieldNames())
+    def read_batch(self, ticks: bool = False) -> DataFrame:
+        """The log so far; ``ticks`` includes the rows that only move event time."""
+        df = self.spark.read.schema(LOG_FILE_SCHEMA).parquet(self.log_dir).select(*MESSAGE_LOG.fieldNames())
+        return df if ticks else df.where(F.col("stream") != TICK_STREAM)
 
     def read(self, streams: list[str] | None = None, pattern: str | None = None,
-             max_files_per_trigger: int | None = None) -> DataFrame:
+             max_files_per_trigger: int | None = None, ticks: bool = False) -> DataFrame:
         """The log as a streaming DataFrame, optionally limited to streams or a glob pattern.
 
+        ``ticks`` includes the rows that only move event time, for windows.
+
         Streams first published after the query started are picked up, since
         the source lists new files of the whole log.
         """
@@ -147,6 +151,8 @@ class StreamHub:
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         df = reader.parquet(self.log_dir).select(*MESSAGE_LOG.fieldNames())
+        if not ticks:
+            df = df.where(F.col("stream") != TICK_STREAM)
         if streams is not None:
             df = df.where(F.col("stream").isin(*streams))
         if pattern is not None:
@@ -187,7 +193,7 @@ class StreamHub:
         """
         names = parse_streams(streams)
         window = interval_ms(interval, time_unit)
-        source = source if source is not None else self.read()
+        source = source if source is not None else self.read(ticks=True)
         checkpoint = checkpoint or self._checkpoint("listen")
         if window is not None:
             batches = self.window_batches(source, names, window, where, delay_ms)

@@ -105,6 +105,6 @@ def test_dropped_late_rows_reported(spark, tmp_path):
         h.send(df.coalesce(1))
         time.sleep(1.1)
     q = h.listen("x", table_sink(str(tmp_path / "out")), interval=15, time_unit="SECONDS", delay_ms=0,
-                 source=h.read(max_files_per_trigger=1), trigger={"availableNow": True})
+                 source=h.read(max_files_per_trigger=1, ticks=True), trigger={"availableNow": True})
     q.awaitTermination(120)
     assert dropped_late_rows(q) == 1

@@ -48,6 +48,13 @@ def test_listen_flush_laws(spark, base):
     for items in by_sub.values():
         flushes = [f for _, f in sorted(items)]
         assert flushes == sorted(flushes)
+    assert len({r.flush_id for r in rows}) > 1
+
+
+def test_flushes_do_not_depend_on_ranges_of_equal_size(spark, base):
+    small = listen.listen_flush_batches(spark, base, events_per_flush=50, rows_per_range=300).collect()
+    assert {(r.subscription_id, r.seq, r.stream) for r in small} == R.flush_kept(base)
+    assert len({r.flush_id for r in small}) > 2
 
 
 def test_fan_out(spark, base):

@@ -21,7 +21,7 @@ def _write(hub, spark, rows, seq0):
 
 
 def _run(hub, sink_path, files_per_trigger=1, **kw):
-    q = hub.listen(sink=table_sink(sink_path), source=hub.read(max_files_per_trigger=files_per_trigger),
+    q = hub.listen(sink=table_sink(sink_path), source=hub.read(max_files_per_trigger=files_per_trigger, ticks=True),
                    trigger={"availableNow": True}, **kw)
     q.awaitTermination(120)
     assert q.exception() is None
@@ -165,3 +165,26 @@ def test_split_batches_positions(spark):
     batches = spark.createDataFrame([("x", 0, [5, 3, 9]), ("y", 0, [7])], "stream string, w int, seqs array<bigint>")
     got = sorted(tuple(r) for r in split_batches(batches, ["stream", "w"]).collect())
     assert got == [("x", 0, 0, 5), ("x", 0, 1, 3), ("x", 0, 2, 9), ("y", 0, 0, 7)]
+
+
+def test_numbers_are_not_reused_after_a_failed_append(spark, tmp_path, monkeypatch):
+    hub = StreamHub(spark, str(tmp_path / "log"), str(tmp_path / "state"))
+    messages = spark.createDataFrame([("a",), ("b",)], "payload string")
+    hub.send(messages, stream="orders")
+    from rivulet.streaming import markers
+    write = markers.write_json
+
+    def written_then_stopped(*args):
+        write(*args)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(markers, "write_json", written_then_stopped)
+    try:
+        hub.send(messages, stream="orders")
+    except KeyboardInterrupt:
+        pass
+    monkeypatch.undo()
+    hub.send(messages, stream="orders")
+    hub.tick()
+    seqs = [r.seq for r in hub.read_batch().collect()]
+    assert len(seqs) == len(set(seqs)) == 4
