@@ -144,6 +144,18 @@ def lattices(words: list[str], first: Pieces, later: Pieces, longest: int) -> It
             yield part, Lattice(np.frombuffer(text, "<u4").reshape(len(part), size), first, later, longest)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int = 100_000) -> Iterator[pa.RecordBatch]:
+    """Join batches until they hold ``rows`` words, so that each length has many words to work on at once."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(x.num_rows for x in held) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _count(kinds: int):
     """Counts of the words, and of the ends under the empty word, for each kind learnt from and for all other texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +202,7 @@ def _refined(words: DataFrame, first: Pieces, later: Pieces, longest: int) -> tu
     """One round of expectation maximisation over distinct words; every piece keeps a small weight."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(first[0])), np.zeros(len(later[0]))
-        for batch in batches:
+        for batch in _gathered(batches):
             for _, lattice in lattices(batch.column(0).to_pylist(), first, later, longest):
                 lattice.expected(counts)
         both = np.concatenate(counts)
@@ -239,7 +251,7 @@ def score(docs: DataFrame, pieces: Iterable[tuple[str, float]], learn: Column, k
     total, subwords = n + 1, (taken * v / (n + 1) if n else 1.0)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _gathered(batches):
             spelt, (word, c, _, *by_kind) = np.full(batch.num_rows, -np.inf), batch.columns
             c = c.to_numpy()
             for places, lattice in lattices(word.to_pylist(), first, later, longest):
