@@ -11,8 +11,10 @@ throughout, however many documents carry them.
 2. In a bucket of up to ``SMALL`` texts, all pairs are candidates.  In a larger
    one, every text is paired with the bucket's most central text, the one with
    the most company over all bands; near copies of one original meet in it.
-3. Candidates are compared exactly, word run by word run.
-4. Linked texts form classes.
+3. Candidates are compared exactly, word run by word run; linked texts form classes.
+4. Where a large bucket still holds texts of several classes, those outside its
+   largest class are compared with all its texts, in blocks of bounded size.
+   So texts of a bucket end up in different classes only if no link joins them.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,8 @@ from rivulet.llm.text_blocks import blocks, hashed_runs, mix, shingle_counts, te
 WORDS = 5
 BANDS, ROWS = 25, 5
 SMALL = 16
+#: Texts of a large bucket are compared in blocks of about this many bytes on each side.
+PART_BYTES = 1 << 20
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -61,7 +66,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(digest[:, 0].view(np.int64), mask=empty),
             pa.array(digest[:, 1].view(np.int64), mask=empty),
             pa.ListArray.from_arrays(offsets, pa.array(keys.reshape(-1).view(np.int64))),
-        ], ["id", "key", "key2", "bands"])
+            pa.array(np.diff(text_buffer(batch.column(1))[1])),
+        ], ["id", "key", "key2", "bands", "size"])
 
 
 def _verify(threshold: float):
@@ -78,19 +84,86 @@ def _verify(threshold: float):
     return verify
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of texts to compare, from rows ``(id, bands)``."""
-    placed = saved(texts.select("id", F.explode("bands").alias("bucket")), "buckets")
+def _joining(threshold: float):
+    def compare(group: pa.Table) -> pa.Table:
+        """Links that join classes: rows that ask are compared with all rows of other classes.
+
+        With ``p`` and ``q`` the weights as shares, a similarity is at most the
+        shared elements' sum of ``max(p, q)`` over the sum of ``max(p, q)`` of all,
+        which is found for all rows at once; only rows that reach the threshold
+        by it are compared exactly.
+        """
+        elements, owner, weights, _ = _shingles(pa.concat_arrays(group["text"].chunks))
+        begins = np.searchsorted(owner, np.arange(group.num_rows + 1))
+        share = weights / np.bincount(owner, weights)[owner]
+        place = np.unique(elements, return_inverse=True)[1]
+        own = np.zeros(len(elements))
+        label = np.unique(group["component"].to_numpy(), return_inverse=True)[1]
+        links = []
+        for i in np.flatnonzero(group["asks"].to_numpy()):
+            if (label == label[i]).all():
+                break
+            a = slice(begins[i], begins[i + 1])
+            own[place[a]] = share[a]
+            mine = own[place]
+            own[place[a]] = 0
+            larger = np.maximum(mine, share)
+            less = np.bincount(owner, np.minimum(mine, share), group.num_rows)
+            bound = np.bincount(owner, np.where(mine > 0, larger, 0), group.num_rows) / (2 - less) + 1e-9
+            while len(left := np.flatnonzero((bound >= threshold) & (label != label[i]))):
+                j = left[bound[left].argmax()]
+                b = slice(begins[j], begins[j + 1])
+                if similarity(elements[a], weights[a], elements[b], weights[b]) >= threshold:
+                    links.append((i, j))
+                    label[label == label[j]] = label[i]
+                bound[j] = 0
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({x: pc.take(group["id"], pa.array(ends[:, k])) for k, x in enumerate("ab")})
+    return compare
+
+
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """The buckets of more than one text, from rows ``(id, bands, size)``: a row per text, with the bucket's count ``n``."""
+    placed = saved(texts.select("id", "size", F.explode("bands").alias("bucket")), "buckets")
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = saved(placed.join(shared, "bucket"), "members")
+    return saved(placed.join(shared, "bucket"), "members")
+
+
+def candidates(members: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of texts to compare first: all of small buckets, and every text with its bucket's most central one."""
     company = members.groupBy("id").agg(F.sum("n").alias("company"))
     hubs = members.join(company, "id").groupBy("bucket").agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("hub"))
     around = members.join(hubs, "bucket").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-    few = members.where(F.col("n").between(3, SMALL))
-    inside = few.select("bucket", F.col("id").alias("a")).join(few.select("bucket", F.col("id").alias("b")), "bucket")
+    few = members.where(F.col("n").between(3, SMALL)).select("bucket", "id")
+    inside = few.withColumnRenamed("id", "a").join(few.withColumnRenamed("id", "b"), "bucket")
     return around.union(inside.select("a", "b")).where("a < b").distinct()
 
 
+def joining_links(members: DataFrame, classes: DataFrame, texts: DataFrame, threshold: float, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Links ``(a, b)`` between texts of one large bucket that ``classes`` has in different classes.
+
+    They suffice to join all classes that any link within a bucket joins.
+    """
+    labelled = members.where(F.col("n") > SMALL).join(classes, "id", "left")
+    labelled = saved(labelled.select("bucket", "id", "size", F.coalesce("component_id", "id").alias("component")), "labelled")
+    held = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    main = held.groupBy("bucket").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("size").alias("size"),
+        (F.sum("size") - F.max_by("size", F.struct("n", "component"))).alias("rest"), F.count("*").alias("classes")).where("classes > 1")
+    parts = main.select("bucket", "main", *(F.ceil((F.col(x) + 1) / part_bytes).cast("int").alias(y) for x, y in (("rest", "across"), ("size", "down"))))
+    mixed = labelled.join(parts, "bucket")
+
+    def dealt(rows: DataFrame, asks: bool) -> DataFrame:
+        own, other = ("across", "down") if asks else ("down", "across")
+        rows = rows.withColumn(f"{own}_part", F.pmod(F.xxhash64("id"), F.col(own)).cast("int"))
+        rows = rows.withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return rows.select("bucket", "across_part", "down_part", "id", "component", F.lit(asks).alias("asks"))
+
+    rows = dealt(mixed.where("component <> main"), True).union(dealt(mixed, False)).join(texts, "id")
+    kind = members.schema["id"].dataType.simpleString()
+    return rows.groupBy("bucket", "across_part", "down_part").applyInArrow(_joining(threshold), f"a {kind}, b {kind}")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
     """The class of near-duplicates that each document belongs to.
 
@@ -103,13 +176,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    sketches = saved(docs.mapInArrow(_sketch, f"id {kind}, key long, key2 long, bands array<long>"), "sketches")
+    sketches = saved(docs.mapInArrow(_sketch, f"id {kind}, key long, key2 long, bands array<long>, size long"), "sketches")
     worded = sketches.where("key IS NOT NULL")
-    texts = saved(worded.groupBy("key", "key2").agg(F.min("id").alias("first_id"), F.any_value("bands").alias("bands")), "texts")
-    pairs = saved(candidates(texts.where("first_id IS NOT NULL").select(F.col("first_id").alias("id"), "bands")), "pairs")
-    left, right = (docs.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-    links = pairs.join(left, "a").join(right, "b").mapInArrow(_verify(threshold), f"a {kind}, b {kind}")
-    classes = components(links).withColumnRenamed("id", "first_id")
+    texts = saved(worded.groupBy("key", "key2").agg(
+        F.min("id").alias("first_id"), F.any_value("bands").alias("bands"), F.any_value("size").alias("size")), "texts")
+    members = shared_buckets(texts.where("first_id IS NOT NULL").select(F.col("first_id").alias("id"), "bands", "size"))
+    met = saved(docs.join(members.select("id").distinct(), "id", "left_semi"), "met")
+    pairs = saved(candidates(members), "pairs")
+    left, right = (met.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+    links = saved(pairs.join(left, "a").join(right, "b").mapInArrow(_verify(threshold), f"a {kind}, b {kind}"), "links")
+    more = joining_links(members, components(links), met, threshold)
+    classes = components(links.union(more)).withColumnRenamed("id", "first_id")
     of_text = texts.select("key", "key2", "first_id").join(classes, "first_id", "left")
     found = worded.select("id", "key", "key2").join(of_text, ["key", "key2"])
     found = found.select("id", F.coalesce("component_id", "first_id").alias("component_id"))
