@@ -15,11 +15,12 @@ decides lateness per event, as the batch jobs do, in two streaming stages:
    late events are gone and never hold the maximum, so Spark's watermark
    closes exactly the windows the per-event rule closes, and emits each once.
 
-The log must be appended in ``seq`` order, and each micro-batch must hold
-whole appends: one append to a stream-partitioned log writes one file per
-stream with interleaved seqs, so do not cap files per trigger below that.
-An event whose ``seq`` is not above every earlier micro-batch's is then a
-repeat of an earlier append and is skipped.  A closing tick ends a replay.
+An event may arrive after others with a larger ``seq``, as when one append
+writes a file per stream and they are read in different micro-batches.  It
+is then judged by what arrived before it.  Events that an earlier micro-batch
+has already marked are repeats and are skipped.  Each micro-batch also hands on
+its largest time, so traffic on any stream closes the windows of silent ones.
+A closing tick ends a replay.
 """
 
 from __future__ import annotations
@@ -61,12 +62,22 @@ def _max(*values):
     return max(present) if present else None
 
 
-def mark_batch(batch: DataFrame, streams: list[str], keep: Column, delay_ms: int,
-               prior_sent_us: int | None, prior_seq: int | None) -> DataFrame:
-    """Non-late events of one micro-batch with their ``keep`` verdict and window-free times."""
-    if prior_seq is not None:
-        batch = batch.where(F.col("seq") > F.lit(prior_seq))
-    listened = F.col("stream").isin(*streams)
+def _unmarked(batch: DataFrame, folders: list[str], batch_id: int, prior_seq: int | None) -> DataFrame:
+    """The rows of a micro-batch that no earlier one has marked; only seqs up to ``prior_seq`` can be repeats."""
+    first = batch.agg(F.min("seq")).first()[0]
+    if prior_seq is None or first is None or first > prior_seq:
+        return batch
+    for folder in filter(markers.is_dir, folders):
+        seen = batch.sparkSession.read.schema("seq long, batch_id long").parquet(folder)
+        seen = seen.where((F.col("batch_id") < F.lit(batch_id)) & F.col("seq").between(F.lit(first), F.lit(prior_seq)))
+        batch = batch.join(seen.select("seq"), "seq", "left_anti")
+    return batch
+
+
+def mark_batch(batch: DataFrame, streams: list[str] | None, keep: Column, delay_ms: int,
+               prior_sent_us: int | None) -> DataFrame:
+    """Events of one micro-batch with their ``keep`` verdict and watermark; ``streams`` None listens to all."""
+    listened = F.col("stream").isin(*streams) if streams is not None else F.col("stream") != TICK_STREAM
     ev = with_parsed_payload(batch).select("seq", "stream", "sent_at", listened.alias("listened"),
                                            F.coalesce(listened & keep, F.lit(False)).alias("keep"))
     ev = with_prior_max(distinct_events(ev), source=batch.select("seq", "sent_at"))
@@ -75,11 +86,12 @@ def mark_batch(batch: DataFrame, streams: list[str], keep: Column, delay_ms: int
     return ev.withColumn("watermark", m - F.expr(f"INTERVAL {int(delay_ms)} MILLISECONDS")).drop("prior_max")
 
 
-def exact_listen(spark: SparkSession, log_path: str, out: str, streams: list[str], keep: Column,
+def exact_listen(spark: SparkSession, log_path: str, out: str, streams: list[str] | None, keep: Column,
                  window_ms: int, delay_ms: int = 300_000, work: str | None = None,
                  close_at_end: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay (or follow) the log into per-stream window batches with exact lateness.
 
+    ``streams`` None listens to every stream, also to those that appear later.
     ``keep`` may reference ``pv``, the parsed payload.  Returns the batch table
     ``(stream, window_start, window_end, seqs, n, batch_id)``; the late events
     left out are kept in ``<work>/late`` (see :func:`late_events`).
@@ -89,20 +101,24 @@ def exact_listen(spark: SparkSession, log_path: str, out: str, streams: list[str
 
     def mark(batch: DataFrame, batch_id: int) -> None:
         prior_sent, prior_seq = _state(state_dir, batch_id)
-        ev = mark_batch(batch, streams, keep, delay_ms, prior_sent, prior_seq)
+        top = batch.agg(F.max(F.unix_micros("sent_at")).alias("t"), F.max("seq").alias("s")).first()
+        state = {"max_sent_us": _max(top["t"], prior_sent), "max_seq": _max(top["s"], prior_seq)}
+        batch = _unmarked(batch, [marked_dir, f"{work}/late"], batch_id, prior_seq)
+        ev = mark_batch(batch, streams, keep, delay_ms, prior_sent)
         start = F.unix_millis("sent_at") - F.pmod(F.unix_millis("sent_at"), F.lit(window_ms))
         late = F.coalesce(F.timestamp_millis(start + F.lit(window_ms)) <= F.col("watermark"), F.lit(False))
         ev = ev.withColumn("late", late).where(F.col("listened"))
         ev.persist()
         kept = ev.where(~F.col("late")).select("seq", "stream", "sent_at", "keep")
+        if state["max_sent_us"] is not None:
+            kept = kept.union(batch.sparkSession.range(1).select(
+                F.lit(-1).cast("long"), F.lit(TICK_STREAM), F.timestamp_micros(F.lit(state["max_sent_us"])), F.lit(False)))
         (kept.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(marked_dir))
         dropped = ev.where(F.col("late")).select("seq", "stream", "sent_at", "watermark")
         (dropped.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{work}/late"))
         ev.unpersist()
-        top = batch.agg(F.max(F.unix_micros("sent_at")).alias("t"), F.max("seq").alias("s")).first()
-        state = {"max_sent_us": _max(top["t"], prior_sent), "max_seq": _max(top["s"], prior_seq)}
         markers.write_json(state_dir, f"{batch_id}.json", state)
 
     source = read_table_stream(spark, log_path, LOG_FILE_SCHEMA, max_files_per_trigger)
@@ -145,9 +161,7 @@ def exact_window_counts(spark: SparkSession, log_path: str, out: str, window_ms:
     are a separate, append-only table joined at read time.
     """
     work = work or job_dir(spark, "window-counts")
-    log_streams = [r["stream"] for r in spark.read.schema(LOG_FILE_SCHEMA).parquet(log_path)
-                   .select("stream").distinct().toLocalIterator()]
-    batches = exact_listen(spark, log_path, out, log_streams, F.lit(True), window_ms, delay_ms, work=work)
+    batches = exact_listen(spark, log_path, out, None, F.lit(True), window_ms, delay_ms, work=work)
     counts = batches.select("stream", "window_start", "n")
     start = F.timestamp_millis(F.unix_millis("sent_at") - F.pmod(F.unix_millis("sent_at"), F.lit(window_ms)))
     late = late_events(spark, work).groupBy("stream", start.alias("window_start")).agg(F.count(F.lit(1)).alias("late"))

@@ -35,6 +35,7 @@ from rivulet.functions.json import parse_payload
 from rivulet.operators.batching import UNIT_MS
 from rivulet.session import shared_dir
 from rivulet.sources.tables import MESSAGE_LOG
+from rivulet.streaming.sinks import append_once
 
 #: Reserved stream for tick rows that advance event time on idle logs.
 TICK_STREAM = "__tick__"
@@ -84,7 +85,8 @@ class StreamHub:
         top = self.read_batch(ticks=True).agg(F.max("seq")).first()[0]
         return 0 if top is None else top + 1
 
-    def send(self, df: DataFrame, stream: str | Column | None = None, seq_offset: int | None = None) -> None:
+    def send(self, df: DataFrame, stream: str | Column | None = None, seq_offset: int | None = None,
+             staged: str | None = None) -> None:
         """Append messages to the log.
 
         ``df`` holds any of the log columns; ``stream`` (a name or a column)
@@ -92,7 +94,8 @@ class StreamHub:
         time, truncated to the millisecond; missing ``seq`` values are assigned
         above every seq already in the log, so they rise with append order.
         The hub keeps the next free seq beside its state (one writer per log),
-        so a publish does not scan the log.
+        so a publish does not scan the log.  With a ``staged`` folder, repeated
+        calls publish the messages once (see :func:`.sinks.append_once`).
         """
         if stream is not None:
             df = df.withColumn("stream", F.lit(stream) if isinstance(stream, str) else stream)
@@ -115,16 +118,20 @@ class StreamHub:
         top = rows.agg(F.max("seq")).first()[0]
         if top is not None:  # taken before the append, so that a crash leaves a gap and never a number used twice
             markers.write_json(self.state_dir, "next_seq", max(top + 1, markers.read_json(self.state_dir, "next_seq", 0)))
-        rows.write.mode("append").partitionBy("stream").parquet(self.log_dir)
+        if staged:
+            append_once(rows, self.log_dir, staged)
+        else:
+            rows.write.mode("append").partitionBy("stream").parquet(self.log_dir)
         rows.unpersist()
 
     def publish_stream(self, source: DataFrame, checkpoint: str | None = None, **kw):
-        """Publish a streaming DataFrame of messages, one append per micro-batch."""
+        """Publish a streaming DataFrame of messages, one append per micro-batch, each message once across restarts."""
+        checkpoint = (checkpoint or self._checkpoint("publish")).rstrip("/")
+
         def append(batch: DataFrame, batch_id: int) -> None:
-            self.send(batch)
+            self.send(batch, staged=f"{checkpoint}/_appends/{batch_id}")
 
-        return (source.writeStream.foreachBatch(append)
-                .option("checkpointLocation", checkpoint or self._checkpoint("publish")).start(**kw))
+        return source.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).start(**kw)
 
     def tick(self, at: dt.datetime | None = None) -> None:
         """Append a tick row that moves event time to ``at`` (far future by default)."""

@@ -21,7 +21,7 @@ from rivulet.session import job_dir
 from rivulet.sources import tables
 from rivulet.streaming import markers
 from rivulet.streaming.hub import LOG_FILE_SCHEMA, StreamHub
-from rivulet.streaming.sinks import table_sink
+from rivulet.streaming.sinks import append_once, table_sink
 
 log = logging.getLogger(__name__)
 
@@ -91,10 +91,10 @@ def publish_requests_stream(spark: SparkSession, base: str, log_dir: str, quaran
     are dropped by ``request_id`` in the state store.  Each micro-batch routes
     by exact path, writes unrouted requests to the quarantine with reason
     ``no_route``, and appends envelope rows to the log partitioned by stream.
-    A message's seq is ``batch_id * 2^32 + its rank by request_id`` in the
-    batch: unique, rising with append order, and the same when a batch is
-    replayed, so a replay after a failure can only repeat identical rows.
-    A commit marker per batch makes the normal replay path skip the append.
+    A message's seq is above those of all earlier batches.  The rows of a batch
+    are staged beside the checkpoint before they are appended, so a batch that
+    is replayed after a failure adds only what the log lacks, under the same
+    seqs; a commit marker makes the replay of a finished batch skip the append.
     """
     routes = tables.flow_routes(spark, base).select("path", "stream", "payload_format")
     src = read_table_stream(spark, os.path.join(base, "inbound_requests.parquet"), tables.INBOUND_REQUESTS)
@@ -122,10 +122,9 @@ def publish_requests_stream(spark: SparkSession, base: str, log_dir: str, quaran
             "inbound_properties", F.lit(None).cast("array<struct<key:string,value:string>>").alias("outbound_properties"),
             "inbound_attachments",
             F.lit(None).cast("array<struct<name:string,content_type:string,data:binary>>").alias("outbound_attachments"))
-        rows.persist()
-        top = rows.agg(F.max("seq")).first()[0]
-        rows.write.mode("append").partitionBy("stream").parquet(log_dir)
-        rows.unpersist()
+        staged = f"{commits}/rows-{batch_id}"
+        append_once(rows, log_dir, staged)
+        top = batch.sparkSession.read.schema(rows.schema).parquet(staged).agg(F.max("seq")).first()[0]
         markers.write_json(commits, f"{batch_id}.done", seq_base if top is None else top + 1)
 
     return (src.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)

@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.streaming import markers
+
 
 def table_sink(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function appending each micro-batch to a Parquet table."""
@@ -26,6 +28,24 @@ def table_sink(path: str, transform: Callable[[DataFrame], DataFrame] | None = N
     return write
 
 
+def append_once(rows: DataFrame, log_dir: str, staged: str) -> None:
+    """Append ``rows`` to the log at ``log_dir`` once, however often this is called with the same ``staged`` folder.
+
+    The rows are written to ``staged`` first, which fixes their ``seq`` and
+    times.  A repeat after a failure takes them from there, whatever ``rows``
+    holds then, and appends those whose ``seq`` the log lacks.
+    """
+    spark, again = rows.sparkSession, markers.exists(staged, "_SUCCESS")
+    if not again:
+        rows.write.mode("overwrite").parquet(staged)
+    held = spark.read.schema(rows.schema).parquet(staged)
+    if again and markers.is_dir(log_dir):
+        first = held.agg(F.min("seq")).first()[0]
+        there = spark.read.schema("seq long").parquet(log_dir).where(F.col("seq") >= F.lit(first)).select("seq")
+        held = held.join(there, "seq", "left_anti")
+    held.write.mode("append").partitionBy("stream").parquet(log_dir)
+
+
 def callback_sink(callback: Callable[[list, int], None], transform: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function calling ``callback(values, batch_id)`` once per row.
 

@@ -35,6 +35,16 @@ def _batches(spark, path):
     return {k: sorted(v) for k, v in out.items()}
 
 
+def test_staged_messages_are_published_once(spark, tmp_path):
+    hub = StreamHub(spark, str(tmp_path / "log"), state_dir=str(tmp_path / "state"))
+    rows = spark.createDataFrame([("x", "1"), ("y", "2")], "stream string, payload string")
+    for _ in range(2):
+        hub.send(rows, staged=str(tmp_path / "staged"))
+    hub.send(rows)
+    got = hub.read_batch().select("seq", "payload").collect()
+    assert sorted(r.payload for r in got) == ["1", "1", "2", "2"] and len({r.seq for r in got}) == 4
+
+
 def test_idle_stream_closes_on_other_traffic(spark, tmp_path):
     hub = StreamHub(spark, str(tmp_path / "log"), state_dir=str(tmp_path / "state"))
     _write(hub, spark, [("x", 1), ("x", 2)], 1)

@@ -28,6 +28,36 @@ def test_publish_requests_stream_restart_safe(spark, base, tmp_path):
     assert kinds.where("bad AND payload IS NOT NULL").count() == 0
 
 
+def test_publish_requests_stream_replays_a_failed_batch_once(spark, base, tmp_path):
+    log_dir, quarantine, ckpt = str(tmp_path / "log"), str(tmp_path / "quarantine"), tmp_path / "ckpt"
+    jobs._await(jobs.publish_requests_stream(spark, base, log_dir, quarantine, str(ckpt)))
+    before = sorted(map(tuple, spark.read.parquet(log_dir).select("seq", "root_id").collect()))
+    # the state that a failure right after the append leaves: neither marker nor commit
+    for done in [*(ckpt / "_published").glob("*0.done"), *(ckpt / "commits").glob("*0"), *(ckpt / "commits").glob(".*0.crc")]:
+        done.unlink()
+    jobs._await(jobs.publish_requests_stream(spark, base, log_dir, quarantine, str(ckpt)))
+    assert (ckpt / "_published" / "0.done").exists()
+    assert sorted(map(tuple, spark.read.parquet(log_dir).select("seq", "root_id").collect())) == before
+
+
+def test_exact_listener_takes_events_out_of_order_once(spark, tmp_path):
+    import time
+
+    from rivulet.streaming.exact_listen import exact_listen
+    from rivulet.streaming.hub import StreamHub
+
+    # one file per trigger: interleaved seqs, a repeated row, and traffic elsewhere that closes the last window
+    hub = StreamHub(spark, str(tmp_path / "log"), state_dir=str(tmp_path / "state"))
+    for rows in ([(2, "a", 5), (4, "a", 6)], [(1, "b", 5), (3, "b", 6), (4, "a", 6)], [(5, "c", 900)]):
+        for stream in sorted({r[1] for r in rows}):
+            part = spark.createDataFrame([r for r in rows if r[1] == stream], "seq long, stream string, t long")
+            hub.send(part.select("seq", "stream", F.timestamp_seconds("t").alias("sent_at")).coalesce(1))
+            time.sleep(1.1)
+    got = exact_listen(spark, str(tmp_path / "log"), str(tmp_path / "out"), ["a", "b"], F.lit(True), 15_000,
+                       work=str(tmp_path / "work"), close_at_end=False, max_files_per_trigger=1).collect()
+    assert sorted((r.stream, list(r.seqs)) for r in got) == [("a", [2, 4]), ("b", [1, 3])]
+
+
 def test_latest_message_stream_matches_batch(spark, base, tmp_path):
     table, ckpt = str(tmp_path / "latest"), str(tmp_path / "ckpt")
     jobs._await(jobs.latest_message_stream(spark, os.path.join(base, "message_log.parquet"), table, ckpt))
@@ -96,7 +126,8 @@ def test_exact_listener_across_micro_batches(spark, base, tmp_path):
     state_ny = J.get_string(F.col("pv"), "$.state") == "NY"
     got = exact_listen(spark, str(folder), str(tmp_path / "out"), ["orders", "payments"], state_ny, 15_000,
                        work=str(tmp_path / "work"), max_files_per_trigger=1)
-    assert got.select("batch_id").distinct().count() > 1
+    marked = spark.read.parquet(str(tmp_path / "work" / "marked"))
+    assert marked.where("batch_id >= 0").select("batch_id").distinct().count() == 4
     got = {(r.stream, r.window_start): list(r.seqs) for r in got.collect()}
     want = {(r.stream, r.window_start): list(r.seqs) for r in listen.flagship_filtered_batches(spark, base).collect()}
     assert got == want
