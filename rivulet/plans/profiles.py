@@ -215,21 +215,18 @@ def message_trace(spark: SparkSession, base: str) -> DataFrame:
     return out.where(F.size("streams") >= 2)
 
 
-def _attachments(spark: SparkSession, base: str) -> DataFrame:
-    ev = distinct_events(tables.message_log(spark, base).select(
-        "seq", "stream", "inbound_attachments", "outbound_attachments"))
-    tagged = F.concat(
-        F.transform(F.coalesce("inbound_attachments", F.array()), lambda a: F.struct(F.lit("inbound").alias("direction"), a.alias("a"))),
-        F.transform(F.coalesce("outbound_attachments", F.array()), lambda a: F.struct(F.lit("outbound").alias("direction"), a.alias("a"))),
-    )
-    out = ev.select("seq", "stream", F.explode(tagged).alias("t")).where(F.col("t.a").isNotNull())
-    return out.select("seq", "stream", F.col("t.direction").alias("direction"), F.col("t.a.name").alias("name"),
-                      F.col("t.a.content_type").alias("content_type"), F.col("t.a.data").alias("data"))
+def attachment_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Attachment count, bytes and empty ones per stream, direction and content type.
 
+    Attachments are measured as they are read, so the shuffles carry their sizes only.
+    """
+    def measured(direction):
+        return F.transform(F.coalesce(f"{direction}_attachments", F.array()), lambda a: F.when(a.isNotNull(), F.struct(
+            F.lit(direction).alias("direction"), a["content_type"].alias("content_type"), F.octet_length(a["data"]).alias("size"))))
 
-def attachment_inventory(spark: SparkSession, base: str) -> DataFrame:
-    """Attachment count, bytes and empty ones per stream, direction and content type."""
-    att = _attachments(spark, base).withColumn("size", F.octet_length("data"))
+    ev = distinct_events(tables.message_log(spark, base).select(
+        "seq", "stream", F.concat(measured("inbound"), measured("outbound")).alias("attachments")))
+    att = ev.select("stream", F.explode("attachments").alias("a")).where(F.col("a").isNotNull()).select("stream", "a.*")
     return att.groupBy("stream", "direction", "content_type").agg(
         F.count(F.lit(1)).alias("attachments"), F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("total_bytes"),
         F.sum((F.coalesce(F.col("size"), F.lit(0)) == 0).cast("long")).alias("empty"))
