@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rivulet.llm import (byte_bpe, decontaminate, lattice_lm, near_text, near_vectors, page_archive, quality, slots,
-                         toxicity, word_piece)
+                         top_products, toxicity, turn_repair, word_piece)
 from rivulet.llm.labelled import remainder, training_rows
 from rivulet.session import job_dir, table_path
 
@@ -99,3 +102,37 @@ def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     """Log10 probability of every document; fold 1 of 5 is held out from the model."""
     scored = lattice_lm.score(_table(spark, base, "documents"), _scored_pieces(), remainder("doc_id", 5) != 1, F.col("lang"))
     return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def best_embedding_products(spark: SparkSession, base: str) -> DataFrame:
+    """The five embeddings with the largest inner product with every fiftieth one."""
+    return top_products.top_products(_table(spark, base, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def _line_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each conversation's lines, joined by line ends, as they pass; rows come sorted."""
+    now, digest = None, None
+    for batch in batches:
+        done = []
+        for conversation, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if conversation == now:
+                digest.update(b"\n" + line.encode())
+                continue
+            if digest:
+                done.append((now, digest.hexdigest()))
+            now, digest = conversation, hashlib.sha256(line.encode())
+        yield pa.record_batch([pa.array([d[i] for d in done], kind) for i, kind in enumerate((batch.schema.types[0], pa.string()))], ["conv_id", "digest"])
+    if digest:
+        yield pa.record_batch([pa.array([now]), pa.array([digest.hexdigest()])], ["conv_id", "digest"])
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired turns of every conversation in ``turns``."""
+    report, repaired = turn_repair.repair(turns)
+    kind = repaired.schema["conv_id"].dataType.simpleString()
+    lines = repaired.select("conv_id", F.concat("role", F.lit(":"), "text").alias("line"), "place")
+    lines = lines.repartition("conv_id").sortWithinPartitions("conv_id", "place").select("conv_id", "line")
+    digests = lines.mapInArrow(_line_digests, f"conv_id {kind}, digest string")
+    return report.join(digests, "conv_id", "left").select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.coalesce("digest", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
