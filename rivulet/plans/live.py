@@ -16,10 +16,10 @@ from pyspark.sql import types as T
 
 from rivulet.operators import batching as B
 from rivulet.operators import subscriptions as S
-from rivulet.plans.listen import state_is_ny
+from rivulet.plans.listen import PATTERNS, amount_above, pattern_matches, state_is_ny
 from rivulet.session import table_path
 from rivulet.sources import tables
-from rivulet.streaming import markers
+from rivulet.streaming import live_sql, markers
 from rivulet.streaming.arrivals import ARRIVALS, Arrivals, received, state_dir
 from rivulet.streaming.listeners import Listener, Subscriber, inbox, supervise
 from rivulet.streaming.sinks import table_sink
@@ -50,6 +50,9 @@ def batch_table(path: str) -> Subscriber:
     return table_sink(path, collected)
 
 
+HEADER_ROWS = "SELECT seq, MEL('message.inboundProperties.foo', message)::string AS foo FROM orders"
+HEADER_FILTER = ("SELECT seq, timestamp AS sent_at, message.root_id AS root_id FROM orders "
+                 "WHERE MEL('message.inboundProperties.foo', message)::string = '7781'")
 BATCHES = "stream string, window_start timestamp, window_end timestamp, seqs array<bigint>, n bigint"
 
 
@@ -134,3 +137,85 @@ def stream_window_counts(spark: SparkSession, base: str, window_ms: int = 15 * 6
     late = _table(spark, listener.late, "stream string, window_start timestamp").groupBy("stream", "window_start").agg(F.count("*").alias("late"))
     counts = _table(spark, f"{folder}/counts", "stream string, window_start timestamp, n bigint")
     return counts.join(late, ["stream", "window_start"], "left").select("stream", "window_start", "n", F.coalesce("late", F.lit(0)).alias("late"))
+
+
+def fan_out_subscriptions(spark: SparkSession, base: str) -> DataFrame:
+    """Each valid subscription's own copy of every event of the streams it names, by a query of its own."""
+    arrivals = _arrivals(spark, base)
+    valid = S.valid_subscriptions(tables.subscriptions(spark, base)).select("subscription_id", "names")
+    listeners = []
+    for sub in valid.toLocalIterator():
+        names = sorted(set(sub["names"]))
+        folder = state_dir(spark, "copies", arrivals.folder, sub["subscription_id"], names)
+        listeners.append((sub["subscription_id"], Listener(arrivals, folder, table_sink(f"{folder}/delivered"), None if "*" in names else names)))
+    _check(supervise({f"subscription {i}": listener.start for i, listener in listeners}))
+    return _together(spark, listeners, "seq bigint, stream string")
+
+
+def _passed_on(spark: SparkSession, base: str, name: str, result: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+    """The rows that ``result`` makes of the arrivals, written as they come."""
+    arrivals = _arrivals(spark, base)
+    folder = state_dir(spark, name, arrivals.folder)
+    _check(supervise({name: lambda: live_sql.start(result(arrivals.stream()), folder)}))
+    return _table(spark, f"{folder}/rows", schema)
+
+
+def filter_unwindowed(spark: SparkSession, base: str) -> DataFrame:
+    """Events of ``orders`` and ``refunds`` whose payload amount is a number above 50, passed on one by one."""
+    return _passed_on(spark, base, "amounts", amount_above, "seq bigint, stream string, sent_at timestamp, amount double")
+
+
+def subscribe_pattern(spark: SparkSession, base: str, patterns: tuple[str, ...] = PATTERNS) -> DataFrame:
+    """Events of every stream whose name matches a glob pattern, also of streams that appear later."""
+    return _passed_on(spark, base, f"patterns-{'-'.join(map(str, map(len, patterns)))}", lambda rows: pattern_matches(rows, patterns),
+                      "pattern string, seq bigint, stream string")
+
+
+def _query(spark: SparkSession, base: str, name: str, text: str, streams: list[str], schema: str) -> DataFrame:
+    """The typed rows of one continuous query."""
+    arrivals = _arrivals(spark, base)
+    folder = state_dir(spark, name, arrivals.folder, text)
+    result = live_sql.analysed(arrivals, text, streams, ["id", "message", "timestamp", "seq"])
+    _check(supervise({name: lambda: live_sql.start(result, folder)}))
+    return _table(spark, f"{folder}/rows", schema)
+
+
+def header_query_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The documented continuous query: inbound header ``foo`` of each ``orders`` message, also where it is missing."""
+    return _query(spark, base, "header-rows", HEADER_ROWS, ["orders"], "seq bigint, foo string")
+
+
+def header_filter_query(spark: SparkSession, base: str) -> DataFrame:
+    """A continuous query that filters: ``orders`` messages whose inbound header ``foo`` is exactly 7781."""
+    return _query(spark, base, "header-filter", HEADER_FILTER, ["orders"], "seq bigint, sent_at timestamp, root_id string")
+
+
+def _query_rows(spark: SparkSession, base: str, definitions: DataFrame) -> DataFrame:
+    """Run continuous queries ``(subscription_id, names, query_text)`` side by side; rows in one form, one with the error of each that fails."""
+    arrivals, folders, starts, errors = _arrivals(spark, base), {}, {}, {}
+    for sub in definitions.toLocalIterator():
+        number, names, text = sub["subscription_id"], list(sub["names"]), sub["query_text"]
+        folders[number] = state_dir(spark, "query", arrivals.folder, number, names, text)
+        try:
+            result = live_sql.positional(live_sql.analysed(arrivals, text, names, ["id", "message", "timestamp"]))
+            starts[number] = lambda result=result, folder=folders[number]: live_sql.start(result, folder)
+        except Exception as error:
+            errors[number] = str(error)
+    errors |= supervise(starts)
+    failed = [(number, None, None, error.strip() or "unknown error") for number, error in errors.items() if error]
+    out = spark.createDataFrame(failed, f"subscription_id bigint, {live_sql.ROWS}")
+    for number in starts:
+        out = out.union(_table(spark, f"{folders[number]}/rows", live_sql.ROWS).select(F.lit(number).cast("long"), "*"))
+    return out
+
+
+def run_query_subscriptions(spark: SparkSession, base: str) -> DataFrame:
+    """The result rows of every valid query subscription, run continuously."""
+    return _query_rows(spark, base, S.valid_subscriptions(tables.subscriptions(spark, base), "query"))
+
+
+def query_subscription_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The result rows of all query subscriptions and drafts, with the error of each query that cannot run."""
+    columns = "subscription_id", "names", "query_text"
+    drafts = tables.query_drafts(spark, base).withColumn("names", S.stream_names(F.col("streams")))
+    return _query_rows(spark, base, S.valid_subscriptions(tables.subscriptions(spark, base), "query").select(*columns).union(drafts.select(*columns)))

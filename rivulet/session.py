@@ -47,6 +47,17 @@ def apply_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def query_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` but its own tables and functions, whose names respect case."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    apply_conf(session)
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

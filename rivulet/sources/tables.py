@@ -72,11 +72,20 @@ SUBSCRIPTIONS = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+#: Queries submitted for a trial run before they are registered.
+QUERY_DRAFTS = T.StructType([
+    T.StructField("subscription_id", T.LongType()),
+    T.StructField("streams", T.StringType()),
+    T.StructField("query_text", T.StringType()),
+    T.StructField("created_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "message_log": MESSAGE_LOG,
     "inbound_requests": INBOUND_REQUESTS,
     "flow_routes": FLOW_ROUTES,
     "subscriptions": SUBSCRIPTIONS,
+    "query_drafts": QUERY_DRAFTS,
 }
 
 
@@ -104,3 +113,7 @@ def flow_routes(spark: SparkSession, base: str) -> DataFrame:
 
 def subscriptions(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "subscriptions")
+
+
+def query_drafts(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "query_drafts")

@@ -70,6 +70,11 @@ class Arrivals:
         """The number of the last complete arrival, -1 before the first."""
         return max((int(n[:-5]) for n in markers.list_names(f"{self.folder}/clock") if n.endswith(".json")), default=-1)
 
+    def has(self, stream: str) -> bool:
+        """Whether a stream has had any event."""
+        markers.make_dir(self.table)
+        return bool(self.spark.read.schema(ARRIVALS).parquet(self.table).where(F.col("stream") == stream).select("seq").take(1))
+
     def stream(self, per_trigger: int | None = None) -> DataFrame:
         """The arrivals as a stream."""
         markers.make_dir(self.table)
