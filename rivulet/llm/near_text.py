@@ -37,6 +37,8 @@ BANDS, ROWS = 25, 5
 SMALL = 16
 #: Texts of a large bucket are compared in blocks of about this many bytes on each side.
 PART_BYTES = 1 << 20
+#: Texts compared with one text in a part.
+PART_TEXTS = 256
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -72,15 +74,21 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _verify(threshold: float):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text_a"):
-            sides = []
-            for column in ("text_a", "text_b"):
-                elements, owner, weights, _ = _shingles(batch.column(batch.schema.get_field_index(column)))
-                sides.append((elements, weights, np.searchsorted(owner, np.arange(batch.num_rows + 1))))
-            (a, x, p), (b, y, q) = sides
-            linked = [similarity(a[p[i]:p[i + 1]], x[p[i]:p[i + 1]], b[q[i]:q[i + 1]], y[q[i]:q[i + 1]])
-                      >= threshold for i in range(batch.num_rows)]
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+        """Links between texts and the hub that came before them; only the shingles of one hub are held."""
+        part, hubs = None, []
+        for batch in blocks(batches):
+            elements, owner, weights, _ = _shingles(batch["text"])
+            begins = np.searchsorted(owner, np.arange(batch.num_rows + 1))
+            links = []
+            for i, (hub, number, is_hub) in enumerate(zip(*(batch[x].to_pylist() for x in ("hub", "part", "is_hub")))):
+                own = elements[begins[i]:begins[i + 1]], weights[begins[i]:begins[i + 1]]
+                if (hub, number) != part:
+                    part, hubs = (hub, number), []
+                if is_hub:  # an id that is repeated may have several texts
+                    hubs.append(tuple(x.copy() for x in own))
+                elif any(similarity(*own, *other) >= threshold for other in hubs):
+                    links.append(i)
+            yield pa.record_batch([batch["id"].take(pa.array(links, pa.int64())), batch["hub"].take(pa.array(links, pa.int64()))], ["a", "b"])
     return verify
 
 
@@ -130,13 +138,35 @@ def shared_buckets(texts: DataFrame) -> DataFrame:
 
 
 def candidates(members: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of texts to compare first: all of small buckets, and every text with its bucket's most central one."""
+    """Pairs ``(a, b)`` of texts to compare first: all of small buckets, and every text with its bucket's most central one.
+
+    The text with more company comes second, so a pair has one form.
+    """
     company = members.groupBy("id").agg(F.sum("n").alias("company"))
-    hubs = members.join(company, "id").groupBy("bucket").agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("hub"))
-    around = members.join(hubs, "bucket").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-    few = members.where(F.col("n").between(3, SMALL)).select("bucket", "id")
-    inside = few.withColumnRenamed("id", "a").join(few.withColumnRenamed("id", "b"), "bucket")
-    return around.union(inside.select("a", "b")).where("a < b").distinct()
+    ranked = members.join(company, "id").select("bucket", "id", "n", F.struct("company", -F.col("id")).alias("rank"))
+    hubs = ranked.where((F.col("n") == 2) | (F.col("n") > SMALL)).groupBy("bucket").agg(F.max_by("id", "rank").alias("b"))
+    around = members.join(hubs, "bucket").select(F.col("id").alias("a"), "b").where("a <> b")
+    few = ranked.where(F.col("n").between(3, SMALL))
+    inside = few.select("bucket", F.col("id").alias("a"), F.col("rank").alias("less")).join(
+        few.select("bucket", F.col("id").alias("b"), F.col("rank").alias("more")), "bucket").where("less < more")
+    return around.union(inside.select("a", "b")).distinct()
+
+
+def linked_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Those of ``pairs`` whose texts are near-duplicates.
+
+    Texts are sent to the text ``b`` that they are compared with, in parts of
+    about ``PART_TEXTS``, so each part holds that text once and none grows with
+    the number of its near copies.
+    """
+    kind = pairs.schema["a"].dataType.simpleString()
+    asked = pairs.groupBy("b").agg(F.ceil(F.count("*") / PART_TEXTS).alias("parts"))
+    dealt = pairs.join(asked, "b").select("a", F.col("b").alias("hub"), F.pmod(F.xxhash64("a"), "parts").alias("part"))
+    asks = dealt.join(texts, dealt["a"] == texts["id"]).select("hub", "part", F.lit(False).alias("is_hub"), "id", "text")
+    heads = dealt.select("hub", "part").distinct()
+    heads = heads.join(texts, heads["hub"] == texts["id"]).select("hub", "part", F.lit(True).alias("is_hub"), "id", "text")
+    rows = heads.union(asks).repartition("hub", "part").sortWithinPartitions("hub", "part", F.desc("is_hub"))
+    return rows.mapInArrow(_verify(threshold), f"a {kind}, b {kind}")
 
 
 def joining_links(members: DataFrame, classes: DataFrame, texts: DataFrame, threshold: float, part_bytes: int = PART_BYTES) -> DataFrame:
@@ -183,8 +213,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = shared_buckets(texts.where("first_id IS NOT NULL").select(F.col("first_id").alias("id"), "bands", "size"))
     met = saved(docs.join(members.select("id").distinct(), "id", "left_semi"), "met")
     pairs = saved(candidates(members), "pairs")
-    left, right = (met.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-    links = saved(pairs.join(left, "a").join(right, "b").mapInArrow(_verify(threshold), f"a {kind}, b {kind}"), "links")
+    links = saved(linked_pairs(pairs, met, threshold), "links")
     more = joining_links(members, components(links), met, threshold)
     classes = components(links.union(more)).withColumnRenamed("id", "first_id")
     of_text = texts.select("key", "key2", "first_id").join(classes, "first_id", "left")
