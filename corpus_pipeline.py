@@ -34,9 +34,15 @@ def civil_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each class of near-duplicates; repeated rows of it count as one."""
-    dropped = near_text.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document, that with the smallest id, of each class of near-duplicates.
+
+    Repeated rows count as one.  A document without an id gives way to any other
+    of its class.  Texts without words (null, empty) stay; an empty table gives one.
+    """
+    stand_in = F.expr("(xxhash64(text) & 4611686018427387903) + 4611686018427387904")
+    rows = docs.dropDuplicates(["doc_id", "text"]).withColumn("_id", F.coalesce("doc_id", stand_in))
+    dropped = near_text.near_duplicates(rows, "_id").where(~F.col("kept")).select("_id").distinct()
+    return rows.join(dropped, "_id", "left_anti").select(docs.columns)
 
 
 def untested_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
