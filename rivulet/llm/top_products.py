@@ -4,7 +4,8 @@ Vectors are rotated onto the singular directions of the whole table, so that a
 few leading coordinates hold most of every product.  In a block, vectors are
 taken by descending length.  For each query, the part of a product that the
 leading coordinates give, plus the product of the lengths of what remains, bounds
-the whole from above (Cauchy-Schwarz).  Vectors whose bound is below the query's
+the whole from above (Cauchy-Schwarz).  The sum is carried on in steps while the
+bound leaves many vectors.  Vectors whose bound is below the query's
 k-th best score so far are skipped, and the search ends for a query once the
 product of the lengths is below it.  What is left is scored in integers.
 
@@ -26,8 +27,10 @@ from rivulet.llm.storage import saved
 
 #: Vectors and queries of a block.
 VECTORS, QUERIES = 16384, 2048
-#: Leading coordinates, as a share of all.
-LEADING = 0.25
+#: Shares of all coordinates after which the bound of a product is looked at again.
+SUMS = (0.25, 0.5, 0.75)
+#: A bound that leaves less than this share of the vectors needs no longer sums.
+FEW = 0.05
 #: Exact products worked on at a time.
 PAIRS = 1 << 16
 
@@ -71,11 +74,10 @@ def rotation(vectors: DataFrame, width: int) -> np.ndarray:
 def best_products(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, turn: np.ndarray, k: int,
                   ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Numbers of queries and vectors, and scores, of the ``k`` best vectors of every query; equal ids don't meet."""
-    sides, lead = [], max(1, int(turn.shape[0] * LEADING))
-    for rows in (vectors, queries):
-        turned = rows @ turn
-        sides.append((turned[:, :lead], np.linalg.norm(turned[:, lead:], axis=1), np.linalg.norm(turned, axis=1)))
-    (head, rest, length), (query_head, query_rest, query_length) = sides
+    cuts = sorted({max(1, int(turn.shape[0] * share)) for share in SUMS})
+    turned, query_turned = vectors @ turn, queries @ turn
+    length, query_length = (np.linalg.norm(x, axis=1) for x in (turned, query_turned))
+    rest, query_rest = ([np.linalg.norm(x[:, cut:], axis=1) for cut in cuts] for x in (turned, query_turned))
     order = np.argsort(-length, kind="stable")
     bar = np.full(len(queries), -np.inf)
     who = at = score = np.zeros(0, np.int64)
@@ -85,12 +87,21 @@ def best_products(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, que
         open_ = np.flatnonzero(query_length * length[chunk[0]] * (1 + 1e-9) >= bar)
         if not len(open_):
             break
-        bound = query_head[open_] @ head[chunk].T + np.outer(query_rest[open_], rest[chunk])
-        a, b = np.nonzero(bound + 1e-9 * np.outer(query_length[open_], length[chunk]) >= bar[open_, None])
+        least = bar[open_, None] - 1e-9 * np.outer(query_length[open_], length[chunk])
+        partial = 0
+        for i, cut in enumerate(cuts):
+            more = slice(cuts[i - 1] if i else 0, cut)
+            partial = partial + query_turned[open_, more] @ turned[chunk, more].T
+            near = partial + np.outer(query_rest[i][open_], rest[i][chunk]) >= least
+            if near.mean() < FEW:
+                break
+        a, b = np.nonzero(near)
         a, b = open_[a], chunk[b]
         a, b = (x[query_ids[a] != ids[b]] for x in (a, b))
         exact = [np.einsum("ij,ij->i", queries[a[i:i + PAIRS]], vectors[b[i:i + PAIRS]]) for i in range(0, len(a), PAIRS)]
-        who, at, score = np.append(who, a), np.append(at, b), np.concatenate([score, *exact])
+        exact = np.concatenate([score[:0], *exact])
+        good = exact >= bar[a]
+        who, at, score = np.append(who, a[good]), np.append(at, b[good]), np.append(score, exact[good])
         ranked = np.lexsort((ids[at], -score, who))
         who, at, score = who[ranked], at[ranked], score[ranked]
         place = np.arange(len(who)) - np.searchsorted(who, who)
