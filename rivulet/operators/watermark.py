@@ -86,7 +86,10 @@ def with_position_groups(events: DataFrame, size: int, rows_per_range: int = 2_0
     Positions are counted inside each range of ``seq``; a range begins a new
     group, whose number follows from the counts of the ranges before it.
     """
-    ranged, _ = with_seq_ranges(events, rows_per_range, n, source=source)
+    ranged, splits = with_seq_ranges(events, rows_per_range, n, source=source)
+    if splits is None:
+        place = F.row_number().over(Window.partitionBy("rng").orderBy("seq")) - 1
+        return ranged.withColumn("position_group", F.floor(place / size).cast("long")).drop("rng")
     groups = ranged.groupBy("rng").agg(F.ceil(F.count("*") / size).alias("_groups"))
     before = Window.orderBy("rng").rowsBetween(Window.unboundedPreceding, -1)
     firsts = groups.select("rng", F.coalesce(F.sum("_groups").over(before), F.lit(0)).alias("_first"))

@@ -16,11 +16,13 @@ from pyspark.sql import types as T
 
 from rivulet.operators import batching as B
 from rivulet.operators import subscriptions as S
+from rivulet.plans import listen
 from rivulet.plans.listen import PATTERNS, amount_above, pattern_matches, state_is_ny
 from rivulet.session import table_path
 from rivulet.sources import tables
-from rivulet.streaming import live_sql, markers
+from rivulet.streaming import jobs, live_sql, markers
 from rivulet.streaming.arrivals import ARRIVALS, Arrivals, received, state_dir
+from rivulet.streaming.compaction import compact
 from rivulet.streaming.listeners import Listener, Subscriber, inbox, supervise
 from rivulet.streaming.sinks import table_sink
 
@@ -219,3 +221,77 @@ def query_subscription_rows(spark: SparkSession, base: str) -> DataFrame:
     columns = "subscription_id", "names", "query_text"
     drafts = tables.query_drafts(spark, base).withColumn("names", S.stream_names(F.col("streams")))
     return _query_rows(spark, base, S.valid_subscriptions(tables.subscriptions(spark, base), "query").select(*columns).union(drafts.select(*columns)))
+
+
+def _published(spark: SparkSession, base: str) -> tuple[str, str]:
+    """Publish the requests that are new; returns the folder of the log and that of the publisher's state."""
+    folder = state_dir(spark, "published", base)
+    jobs._await(jobs.publish_requests_stream(spark, base, f"{folder}/log", f"{folder}/quarantine", f"{folder}/checkpoint"))
+    return f"{folder}/log", f"{folder}/checkpoint"
+
+
+def publish_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Publish raw requests to their streams in a log, quarantine those without a route; returns what was published."""
+    schema = "request_id bigint, stream string, sent_at timestamp, body_text string, payload_kind string, header_count int, attachment_count int"
+    return _table(spark, f"{_published(spark, base)[1]}/_receipts", schema)
+
+
+def publish_and_listen(spark: SparkSession, base: str, window_ms: int = 15_000) -> DataFrame:
+    """Publish requests while a listener on the same log notes each message of ``orders`` and ``payments`` whose state is ``NY``."""
+    log_path, _ = _published(spark, base)
+    markers.make_dir(log_path)
+    arrivals = received(spark, log_path)
+    folder = state_dir(spark, "noted", arrivals.folder, window_ms)
+    listener = Listener(arrivals, folder, inbox(f"{folder}/notes"), ["orders", "payments"], state_is_ny(F.col("pv")), window_ms, ["root_id", "payload"])
+    _check(supervise({"notes": listener.start}))
+    listener.finish()
+    notes = _table(spark, f"{folder}/notes", "root_id string, stream string, window_start timestamp, payload string")
+    line = F.concat(F.lit("*** STREAM 2 Got a message: "), "payload", F.lit(" ***"))
+    return notes.select(F.col("root_id").cast("long").alias("request_id"), "stream", "window_start", line.alias("line"))
+
+
+def latest_message_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """The latest message of each stream, merged into a table as new log rows arrive."""
+    path = table_path(base, "message_log")
+    folder = state_dir(spark, "latest", path)
+    jobs._await(jobs.latest_message_stream(spark, path, f"{folder}/table", f"{folder}/checkpoint"))
+    return jobs.read_latest(spark, f"{folder}/table")
+
+
+def backfill_window_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly batches of every stream, late events included, written over the batch table of the whole log."""
+    path = f"{state_dir(spark, 'backfill', base)}/batches"
+    listen.backfill_window_batches(spark, base).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def compact_message_log(spark: SparkSession, base: str) -> DataFrame:
+    """Compact the log; rows before and after per stream and day."""
+    return compact(spark, table_path(base, "message_log"))
+
+
+def _replayed(spark: SparkSession, base: str, parts: int) -> Arrivals:
+    """The arrivals of the log when it comes in order of ``seq``, in ``parts`` micro-batches."""
+    folder = state_dir(spark, "replay", base, parts)
+    log = tables.message_log(spark, base)
+    cuts = log.agg(F.percentile_approx("seq", [i / parts for i in range(1, parts)], 10_000)).first()[0] or []
+    bounds = [None, *sorted(set(cuts)), None]
+    markers.make_dir(f"{folder}/log/first")
+    for i, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        if not markers.exists(f"{folder}/log/{i}", "_SUCCESS"):
+            part = log if low is None else log.where(F.col("seq") > low)
+            part = part if high is None else part.where(F.col("seq") <= high)
+            part.write.mode("overwrite").parquet(f"{folder}/log/{i}")
+        arrivals = received(spark, f"{folder}/log/*")
+    return arrivals
+
+
+def listen_window_stream_batches(spark: SparkSession, base: str, parts: int = 4) -> DataFrame:
+    """The windowed listen subscriptions with a watermark that moves once per micro-batch, and the late events they still accept."""
+    def kept(path: str) -> Subscriber:
+        late = F.coalesce(F.col("window_end") <= F.col("missed"), F.lit(False))
+        return table_sink(path, lambda rows: B.collect_batches(
+            rows.withColumn("late", late), ["stream", "window_start", "window_end"], extra=[B.ordered_seqs(keep=F.col("late")).alias("late_seqs")]))
+
+    listeners = _subscribed(spark, base, "accepted", kept, ["missed"], ("window",), arrivals=_replayed(spark, base, parts), per_arrival=True)
+    return _together(spark, listeners, f"{BATCHES}, late_seqs array<bigint>")

@@ -137,13 +137,17 @@ def request_messages(routed: DataFrame) -> DataFrame:
     )
 
 
+def receipts(messages: DataFrame) -> DataFrame:
+    """What was published of each request, with the number of its headers and attachments."""
+    return messages.select("request_id", "stream", "sent_at", "body_text", "payload_kind",
+                           F.size("inbound_properties").cast("int").alias("header_count"),
+                           F.size("inbound_attachments").cast("int").alias("attachment_count"))
+
+
 def publish_requests(spark: SparkSession, base: str) -> DataFrame:
     """Routed requests as published messages (one per distinct request id)."""
     routed, _ = routed_requests(spark, base)
-    msgs = request_messages(routed)
-    return msgs.select("request_id", "stream", "sent_at", "body_text", "payload_kind",
-                       F.size("inbound_properties").cast("int").alias("header_count"),
-                       F.size("inbound_attachments").cast("int").alias("attachment_count"))
+    return receipts(request_messages(routed))
 
 
 def quarantined_requests(spark: SparkSession, base: str) -> DataFrame:

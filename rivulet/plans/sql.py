@@ -19,6 +19,7 @@ from rivulet.functions import json as J
 from rivulet.functions import sql_functions
 from rivulet.operators import subscriptions as S
 from rivulet.operators.events import distinct_events
+from rivulet.session import query_session
 from rivulet.sources import tables
 
 log = logging.getLogger(__name__)
@@ -42,25 +43,17 @@ def stream_table(spark: SparkSession, log_df: DataFrame, stream: str) -> DataFra
     return envelope(log_df.where(F.col("stream") == F.lit(stream)))
 
 
-def register_stream_tables(spark: SparkSession, log_df: DataFrame, streams: list[str]) -> None:
-    """Expose each named stream as a temporary view of that exact name."""
-    sql_functions.register(spark)
-    for name in dict.fromkeys(streams):
-        stream_table(spark, log_df, name).createOrReplaceTempView(quote_name(name))
-
+def run_sql(spark: SparkSession, base: str, query: str, streams: list[str]) -> DataFrame:
+    """Run one SQL query over the named streams of the log in ``base`` as tables.
 
-def run_sql(spark: SparkSession, log_df: DataFrame, query: str, streams: list[str]) -> DataFrame:
-    """Run one SQL query over the named streams as tables.
-
-    The tables exist only while the query is analysed, so a query reads the
-    streams it was given and no others.
+    The query has a session of its own, in which names respect case: it reads the
+    streams it was given and no others, and leaves no table behind.
     """
-    register_stream_tables(spark, log_df, streams)
-    try:
-        return spark.sql(query)
-    finally:
-        for name in set(streams):
-            spark.catalog.dropTempView(name)
+    session = query_session(spark)
+    sql_functions.register(session)
+    for name in dict.fromkeys(streams):
+        stream_table(session, tables.message_log(session, base), name).createOrReplaceTempView(quote_name(name))
+    return session.sql(query)
 
 
 def positional_rows(df: DataFrame) -> DataFrame:
@@ -87,7 +80,7 @@ def run_query_subscriptions(spark: SparkSession, base: str) -> DataFrame:
         if "*" in names:
             names = [r["stream"] for r in log_df.select("stream").distinct().toLocalIterator()]
         try:
-            result = run_sql(spark, log_df, sub["query_text"], names)
+            result = run_sql(spark, base, sub["query_text"], names)
         except Exception as exc:  # analysis errors are reported per subscription
             log.warning("query subscription %s failed: %s", sub["subscription_id"], exc)
             parts.append(spark.createDataFrame([(sub["subscription_id"], [], None, str(exc).splitlines()[0])], schema))
@@ -108,14 +101,14 @@ def header_query_rows(spark: SparkSession, base: str) -> DataFrame:
     """The documented continuous query: inbound header ``foo`` of each ``orders``
     message, one row per message even when the header is missing."""
     q = "SELECT seq, MEL('message.inboundProperties.foo', message)::string AS foo FROM orders"
-    return run_sql(spark, tables.message_log(spark, base), q, ["orders"])
+    return run_sql(spark, base, q, ["orders"])
 
 
 def header_filter_query(spark: SparkSession, base: str) -> DataFrame:
     """SQL filter on a header: ``orders`` messages whose inbound ``foo`` is exactly 7781."""
     q = ("SELECT seq, timestamp AS sent_at, message.root_id AS root_id FROM orders "
          "WHERE MEL('message.inboundProperties.foo', message)::string = '7781'")
-    return run_sql(spark, tables.message_log(spark, base), q, ["orders"])
+    return run_sql(spark, base, q, ["orders"])
 
 
 def sql_union_all(spark: SparkSession, base: str) -> DataFrame:
@@ -126,7 +119,24 @@ FROM payments
 UNION ALL
 SELECT id AS stream, seq, message.root_id AS root_id, JSON_NUMBER(MEL('message.payload.amount', message)) AS amount
 FROM refunds"""
-    return run_sql(spark, tables.message_log(spark, base), q, ["payments", "refunds"])
+    return run_sql(spark, base, q, ["payments", "refunds"])
+
+
+LEGACY_CUSTOMERS = """
+WITH legacy AS (
+  SELECT JSON_INTEGER(MEL('message.payload.customer.id', message)) AS customer_id, count(*) AS n, max(timestamp) AS last_at
+  FROM Orders GROUP BY ALL),
+current AS (
+  SELECT JSON_INTEGER(MEL('message.payload.customer.id', message)) AS customer_id, count(*) AS n, max(timestamp) AS last_at
+  FROM orders GROUP BY ALL)
+SELECT l.customer_id, l.n AS legacy_orders, l.last_at AS last_legacy_at, coalesce(c.n, 0) AS current_orders, c.last_at AS last_current_at
+FROM legacy l LEFT JOIN current c ON l.customer_id = c.customer_id
+WHERE l.customer_id IS NOT NULL"""
+
+
+def legacy_order_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Customers who still order through the stream ``Orders``, with what they order through ``orders``."""
+    return run_sql(spark, base, LEGACY_CUSTOMERS, ["orders", "Orders"])
 
 
 def _all_events(spark: SparkSession, base: str) -> DataFrame:
@@ -135,9 +145,10 @@ def _all_events(spark: SparkSession, base: str) -> DataFrame:
 
 def sql_message_udf(spark: SparkSession, base: str) -> DataFrame:
     """MEL over every message: payload state, customer id and inbound header foo, as text."""
-    sql_functions.register(spark)
-    _all_events(spark, base).createOrReplaceTempView("all_messages")
-    return spark.sql("""
+    session = query_session(spark)
+    sql_functions.register(session)
+    _all_events(session, base).createOrReplaceTempView("all_messages")
+    return session.sql("""
 SELECT seq,
        MEL('message.payload.state', message)::string AS v_state,
        MEL('message.payload.customer.id', message)::string AS v_customer,

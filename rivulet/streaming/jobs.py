@@ -88,17 +88,21 @@ def publish_requests_stream(spark: SparkSession, base: str, log_dir: str, quaran
     """Publish raw requests to their routed streams as they arrive.
 
     Requests are read as a stream with an explicit schema; repeated deliveries
-    are dropped by ``request_id`` in the state store.  Each micro-batch routes
+    are dropped by ``request_id`` in the state store, which forgets a request once
+    nobody retries it (see :func:`.arrivals.once`).  Each micro-batch routes
     by exact path, writes unrouted requests to the quarantine with reason
     ``no_route``, and appends envelope rows to the log partitioned by stream.
-    A message's seq is above those of all earlier batches.  The rows of a batch
+    A message's seq is above those of all earlier batches and rises with the time
+    of receipt.  ``<checkpoint>/_receipts`` lists what was published.  The rows of a batch
     are staged beside the checkpoint before they are appended, so a batch that
     is replayed after a failure adds only what the log lacks, under the same
     seqs; a commit marker makes the replay of a finished batch skip the append.
     """
+    from rivulet.streaming.arrivals import once
+
     routes = tables.flow_routes(spark, base).select("path", "stream", "payload_format")
     src = read_table_stream(spark, os.path.join(base, "inbound_requests.parquet"), tables.INBOUND_REQUESTS)
-    src = src.dropDuplicates(["request_id"])
+    src = once(src, "request_id")
     commits = f"{checkpoint.rstrip('/')}/_published"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -113,7 +117,8 @@ def publish_requests_stream(spark: SparkSession, base: str, log_dir: str, quaran
         (unrouted.select("request_id", "path", "received_at", "content_type", "body", F.lit("no_route").alias("reason"))
          .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(quarantine_dir))
-        msgs = requests.request_messages(routed).sortWithinPartitions("request_id")
+        msgs = requests.request_messages(routed.orderBy("received_at", "request_id"))
+        table_sink(f"{checkpoint.rstrip('/')}/_receipts", requests.receipts)(msgs, batch_id)
         rows = msgs.select(
             (F.lit(seq_base) + F.monotonically_increasing_id()).alias("seq"), "stream",
             F.col("request_id").cast("string").alias("root_id"), "sent_at",

@@ -25,6 +25,13 @@ def write_json(folder: str, name: str, value) -> None:
         fh.write(json.dumps(value).encode())
 
 
+def publish_json(folder: str, name: str, value) -> None:
+    """Write a new file that appears whole or not at all."""
+    write_json(folder, f"_{name}", value)
+    filesystem, base = _fs(folder)
+    filesystem.move(f"{base}/_{name}", f"{base}/{name}")
+
+
 def read_json(folder: str, name: str, default=None):
     from pyarrow import fs as pafs
 
