@@ -2,6 +2,8 @@
 
     python -m rivulet <job> <tables_folder> <output_folder> [--format parquet|json|csv]
     python -m rivulet --list
+
+Jobs named ``live.*`` run as streams and go on where their last run ended.
 """
 
 from __future__ import annotations
@@ -11,15 +13,15 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from rivulet.plans import archive, listen, profiles, requests, sketches, sql, subscription_jobs
+from rivulet.plans import archive, listen, live, orders, profiles, requests, sketches, sql, subscription_jobs
 
-_MODULES = (listen, profiles, sketches, requests, sql, subscription_jobs, archive)
+_MODULES = (listen, profiles, sketches, requests, sql, subscription_jobs, archive, orders)
 
 
-def jobs() -> dict:
+def jobs(modules=_MODULES) -> dict:
     """Every public job function taking ``(spark, base)``, by name."""
     found = {}
-    for module in _MODULES:
+    for module in modules:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
@@ -37,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
-    registry = jobs()
+    registry = jobs() | {f"live.{name}": job for name, job in jobs((live,)).items()}
     if args.list or not args.job:
         for name in sorted(registry):
             print(f"{name:32s} {(registry[name].__doc__ or '').strip().splitlines()[0]}")
