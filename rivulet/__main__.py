@@ -31,6 +31,11 @@ def jobs(modules=_MODULES) -> dict:
     return found
 
 
+def all_jobs() -> dict:
+    """The jobs on stored tables and, as ``live.<name>``, those that run as streams."""
+    return jobs() | {f"live.{name}": job for name, job in jobs((live,)).items()}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="rivulet", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
@@ -39,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
-    registry = jobs() | {f"live.{name}": job for name, job in jobs((live,)).items()}
+    registry = all_jobs()
     if args.list or not args.job:
         for name in sorted(registry):
             print(f"{name:32s} {(registry[name].__doc__ or '').strip().splitlines()[0]}")

@@ -1,13 +1,13 @@
 """The command line runs a job over a folder of tables and writes its result."""
 
-from rivulet.__main__ import jobs, main
+from rivulet.__main__ import all_jobs, jobs, main
 from rivulet.plans import profiles
 
 
 def test_list_names_every_job(capsys):
     main(["--list"])
     listed = {line.split()[0] for line in capsys.readouterr().out.splitlines() if line.strip()}
-    assert listed == set(jobs()) and "flagship_filtered_batches" in listed
+    assert listed == set(all_jobs()) and {"flagship_filtered_batches", "live.flagship_filtered_batches", *jobs()} <= listed
 
 
 def test_run_writes_the_result(spark, tmp_path):
