@@ -123,15 +123,14 @@ FROM refunds"""
 
 
 LEGACY_CUSTOMERS = """
-WITH legacy AS (
-  SELECT JSON_INTEGER(MEL('message.payload.customer.id', message)) AS customer_id, count(*) AS n, max(timestamp) AS last_at
-  FROM Orders GROUP BY ALL),
-current AS (
-  SELECT JSON_INTEGER(MEL('message.payload.customer.id', message)) AS customer_id, count(*) AS n, max(timestamp) AS last_at
-  FROM orders GROUP BY ALL)
-SELECT l.customer_id, l.n AS legacy_orders, l.last_at AS last_legacy_at, coalesce(c.n, 0) AS current_orders, c.last_at AS last_current_at
-FROM legacy l LEFT JOIN current c ON l.customer_id = c.customer_id
-WHERE l.customer_id IS NOT NULL"""
+SELECT customer_id, count_if(legacy) AS legacy_orders, max(timestamp) FILTER (WHERE legacy) AS last_legacy_at,
+       count_if(NOT legacy) AS current_orders, max(timestamp) FILTER (WHERE NOT legacy) AS last_current_at
+FROM (
+  SELECT JSON_INTEGER(MEL('message.payload.customer.id', message)) AS customer_id, timestamp, true AS legacy FROM Orders
+  UNION ALL
+  SELECT JSON_INTEGER(MEL('message.payload.customer.id', message)) AS customer_id, timestamp, false AS legacy FROM orders)
+GROUP BY customer_id
+HAVING count(customer_id) > 0 AND count_if(legacy) > 0"""
 
 
 def legacy_order_customers(spark: SparkSession, base: str) -> DataFrame:

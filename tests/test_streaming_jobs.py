@@ -32,8 +32,9 @@ def test_publish_requests_stream_replays_a_failed_batch_once(spark, base, tmp_pa
     log_dir, quarantine, ckpt = str(tmp_path / "log"), str(tmp_path / "quarantine"), tmp_path / "ckpt"
     jobs._await(jobs.publish_requests_stream(spark, base, log_dir, quarantine, str(ckpt)))
     before = sorted(map(tuple, spark.read.parquet(log_dir).select("seq", "root_id").collect()))
-    # the state that a failure right after the append leaves: neither marker nor commit
-    for done in [*(ckpt / "_published").glob("*0.done"), *(ckpt / "commits").glob("*0"), *(ckpt / "commits").glob(".*0.crc")]:
+    # the state that a failure right after the first append leaves: neither marker nor commit nor later batches
+    later = [f for f in (ckpt / "offsets").iterdir() if f.name not in ("0", ".0.crc")]
+    for done in [*(ckpt / "_published").glob("*.done"), *(ckpt / "commits").iterdir(), *later]:
         done.unlink()
     jobs._await(jobs.publish_requests_stream(spark, base, log_dir, quarantine, str(ckpt)))
     assert (ckpt / "_published" / "0.done").exists()
