@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,21 +65,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write their tables, checkpoints and exports below it, so every
     executor and a restarted driver see the same files.  A session without the
-    setting (a test, a laptop) gets a fresh folder under the system temp dir,
-    and the setting is recorded so later calls agree.
+    setting (a test, a laptop) uses the checkpoint folder of its context, by
+    default a fresh one under the system temp folder.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        import tempfile
-
-        conf_dir = tempfile.mkdtemp(prefix="rivulet-")
-        spark.conf.set("spark.checkpoint.dir", conf_dir)
-    try:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(conf_dir)
-    except Exception:  # sessions without a SparkContext (Spark Connect) use the setting only
-        pass
-    return conf_dir.rstrip("/")
+    if conf_dir:
+        return conf_dir.rstrip("/")
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="rivulet-"))
+    return re.sub("^file:/+", "/", context.getCheckpointDir())
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
