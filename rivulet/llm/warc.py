@@ -140,7 +140,9 @@ class WarcReader(DataSourceReader):
             names = [f"{folder}/{x}" for one in lists for x in json.loads(system.open_input_stream(one).readall())]
         return [InputPartition(x) for x in names if x.endswith((".warc", ".warc.gz"))]
 
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # Spark still reads once where there is no file
+            return
         system, _ = fs.FileSystem.from_uri(self.path)
         kinds = [TYPES.get(c, pa.string()) for c in self.columns]
         rows: list[tuple] = []
