@@ -118,13 +118,18 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     for n in short:
         places = places.union(suspects.select("text_key", F.posexplode(_whole(F.col("words"), n))))
     hits = places.join(known, "print").select("text_key", "place", "item", "item_place")
-    hits = hits.join(suspects, "text_key").join(tests.select("item", "item_id", F.col("words").alias("item_words")), "item")
-    (before, after), (item_before, item_after) = _around("words", "place"), _around("item_words", "item_place")
+    # A hit takes only the words around it along, never its whole text.
+    before, after = _around("words", "place")
+    run = F.when(F.col("item_place") < 0, F.slice("words", F.col("place") + 1, F.greatest(-F.col("item_place"), F.lit(0))))
+    hits = hits.join(suspects, "text_key").select(
+        "text_key", "place", "item", "item_place", before.alias("before"), after.alias("after"), run.alias("run"))
+    hits = hits.join(tests.select("item", "item_id", F.col("words").alias("item_words")), "item")
+    item_before, item_after = _around("item_words", "item_place")
     found = hits.where("item_place >= 0").select(
-        "text_key", "item", "item_id", "place", _equal(before, item_before).alias("left"), _equal(after, item_after).alias("right"))
+        "text_key", "item", "item_id", "place", _equal(F.col("before"), item_before).alias("left"), _equal(F.col("after"), item_after).alias("right"))
     spans = found.where(F.col("left") + GRAM + F.col("right") >= WINDOW).select(
         "text_key", "item_id", (F.col("place") - F.col("left")).alias("start"), (F.col("place") + GRAM + F.col("right")).alias("stop"))
-    exact = hits.where("item_place < 0").where(F.slice("words", F.col("place") + 1, F.size("item_words")) == F.col("item_words"))
+    exact = hits.where("item_place < 0").where(F.col("run") == F.col("item_words"))
     spans = spans.union(exact.select("text_key", "item_id", "place", F.col("place") + F.size("item_words"))) if short else spans
     spans = saved(spans.distinct(), "spans")
     hit = spans.select("text_key", F.explode(F.sequence("start", F.col("stop") - 1)).alias("place")).distinct()
