@@ -31,9 +31,11 @@ from rivulet.llm.storage import saved
 from rivulet.llm.text_blocks import blocks, text_buffer
 
 COMMON = 300_000
-ROUNDS = 1
+ROUNDS = 2
 #: Counting tasks hand on their counts whenever they hold this many words.
 HELD_WORDS = 500_000
+#: The arcs of longer words are found anew when needed, so that memory doesn't grow with a word's pieces.
+HELD_LETTERS = 2_000
 #: The most frequent kinds of text have frequencies of their own, all others share one set.
 KINDS = 8
 
@@ -83,30 +85,35 @@ def _find(pieces: Pieces, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Lattice:
     """The subword lattices of words of one length, given as rows of code points.
 
-    An arc is a start (-1 for the beginning of the word), an end, the words
-    that have it, and the side and places of its pieces.
+    An arc is an end, the words that have it, and the side and places of its
+    pieces.  Arcs are listed by start, -1 for the beginning of the word.
     """
 
     def __init__(self, letters: np.ndarray, first: Pieces, later: Pieces, longest: int):
         self.n, self.size = letters.shape
-        self.weights, codes = (first[1], later[1]), letters.astype(np.uint64) + np.uint64(1)
+        self.sides, self.weights, self.longest = (first, later), (first[1], later[1]), longest
+        self.codes = letters.astype(np.uint64) + np.uint64(1)
         self.rare = later[1].min() - np.log(1 << 17)
         self.stop = int(_find(later, np.array([_hash(_STOP)], np.uint64))[1][0])
-        empty = int(_find(first, np.zeros(1, np.uint64))[1][0])
-        self.arcs = [(-1, 0, np.arange(self.n), 0, np.full(self.n, empty))]
-        for start in range(self.size):
-            total = np.zeros(self.n, np.uint64)
-            for end in range(start + 1, min(start + longest, self.size) + 1):
-                total = total * _BASE + codes[:, end - 1]
-                if start == 0:
-                    rows, places = _find(first, total)
-                    self.arcs.append((-1, end, rows, 0, places))
-                rows, places = _find(later, total)
-                self.arcs.append((start, end, rows, 1, places))
-                if end == start + 1 and len(rows) < self.n:
-                    rest = np.setdiff1d(np.arange(self.n), rows, assume_unique=True)
-                    self.arcs.append((start, end, rest, 1, None))
-        self.arcs = sorted((arc for arc in self.arcs if len(arc[2])), key=lambda arc: arc[0])
+        self.empty = int(_find(first, np.zeros(1, np.uint64))[1][0])
+        self.held: dict[int, list] = {}
+
+    def arcs(self, start: int) -> list[tuple[int, np.ndarray, int, np.ndarray | None]]:
+        if start in self.held:
+            return self.held[start]
+        side, total = int(start >= 0), np.zeros(self.n, np.uint64)
+        found = [] if side else [(0, np.arange(self.n), 0, np.full(self.n, self.empty))]
+        begin = max(start, 0)
+        for end in range(begin + 1, min(begin + self.longest, self.size) + 1):
+            total = total * _BASE + self.codes[:, end - 1]
+            rows, places = _find(self.sides[side], total)
+            if len(rows):
+                found.append((end, rows, side, places))
+            if side and end == start + 1 and len(rows) < self.n:
+                found.append((end, np.setdiff1d(np.arange(self.n), rows, assume_unique=True), 1, None))
+        if self.size <= HELD_LETTERS:
+            self.held[start] = found
+        return found
 
     def _weight(self, side: int, places: np.ndarray | None) -> np.ndarray | float:
         return self.rare if places is None else self.weights[side][places]
@@ -114,9 +121,10 @@ class Lattice:
     def forward(self) -> np.ndarray:
         """Log weight of all paths from the beginning to each place; the last row is the whole word's, stop included."""
         total = np.full((self.size + 2, self.n), -np.inf)
-        for start, end, rows, side, places in self.arcs:
-            here = self._weight(side, places) + (total[start, rows] if start >= 0 else 0)
-            total[end, rows] = np.logaddexp(total[end, rows], here)
+        for start in range(-1, self.size):
+            for end, rows, side, places in self.arcs(start):
+                here = self._weight(side, places) + (total[start, rows] if start >= 0 else 0)
+                total[end, rows] = np.logaddexp(total[end, rows], here)
         total[-1] = total[-2] + self.weights[1][self.stop]
         return total
 
@@ -124,13 +132,14 @@ class Lattice:
         """Add how often each piece is expected in the words."""
         ahead, behind = self.forward(), np.full((self.size + 1, self.n), -np.inf)
         behind[-1] = self.weights[1][self.stop]
-        for start, end, rows, side, places in reversed(self.arcs):
-            onward = self._weight(side, places) + behind[end, rows]
-            if places is not None:
-                share = np.exp(onward + (ahead[start, rows] if start >= 0 else 0) - ahead[-1, rows])
-                counts[side][:] += np.bincount(places, share, len(counts[side]))
-            if start >= 0:
-                behind[start, rows] = np.logaddexp(behind[start, rows], onward)
+        for start in reversed(range(-1, self.size)):
+            for end, rows, side, places in self.arcs(start):
+                onward = self._weight(side, places) + behind[end, rows]
+                if places is not None:
+                    share = np.exp(onward + (ahead[start, rows] if start >= 0 else 0) - ahead[-1, rows])
+                    counts[side][:] += np.bincount(places, share, len(counts[side]))
+                if start >= 0:
+                    behind[start, rows] = np.logaddexp(behind[start, rows], onward)
         counts[1][self.stop] += self.n
 
 
