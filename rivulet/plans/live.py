@@ -20,9 +20,10 @@ from rivulet.plans import listen
 from rivulet.plans.listen import PATTERNS, amount_above, pattern_matches, state_is_ny
 from rivulet.session import table_path
 from rivulet.sources import tables
-from rivulet.streaming import jobs, live_sql, markers
+from rivulet.streaming import customers, jobs, live_sql, markers
 from rivulet.streaming.arrivals import ARRIVALS, Arrivals, received, state_dir
 from rivulet.streaming.compaction import compact
+from rivulet.streaming.hub import StreamHub
 from rivulet.streaming.listeners import Listener, Subscriber, inbox, supervise
 from rivulet.streaming.sinks import table_sink
 
@@ -258,6 +259,24 @@ def latest_message_upsert(spark: SparkSession, base: str) -> DataFrame:
     return jobs.read_latest(spark, f"{folder}/table")
 
 
+def customer_tier_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every customer's tiers over time, merged from new messages as they arrive; late messages correct earlier periods."""
+    arrivals = _arrivals(spark, base)
+    folder = state_dir(spark, "tiers", arrivals.folder)
+    jobs._await(customers.follow_tiers(arrivals.stream(), folder))
+    return customers.tier_history(spark, folder)
+
+
+def enrich_payments(spark: SparkSession, base: str) -> DataFrame:
+    """What customer master data adds to each payment; the enriched payments are published to the stream ``payments.enriched``."""
+    arrivals = _arrivals(spark, base)
+    folder = state_dir(spark, "enriched", arrivals.folder)
+    master = (spark.read.parquet(table_path(base, name)) for name in ("customer", "nation", "region"))
+    hub = StreamHub(spark, f"{folder}/log", f"{folder}/hub")
+    jobs._await(customers.enrich(arrivals.stream().where("stream = 'payments'"), *master, folder, hub))
+    return _table(spark, f"{folder}/added", customers.ADDED)
+
+
 def backfill_window_batches(spark: SparkSession, base: str) -> DataFrame:
     """Hourly batches of every stream, late events included, written over the batch table of the whole log."""
     path = f"{state_dir(spark, 'backfill', base)}/batches"
