@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.events import distinct_events
-from rivulet.session import job_dir
+from rivulet.session import job_dir, qualified
 from rivulet.sources import tables
 
 ARCHIVE_COLUMNS = tables.MESSAGE_LOG.fieldNames()
@@ -116,7 +116,7 @@ def export_attachments(spark: SparkSession, base: str, out: str | None = None) -
     with names escaped so that any stream or attachment name is a single
     path segment.
     """
-    root = out or job_dir(spark, "attachments")
+    root = qualified(spark, out) if out else job_dir(spark, "attachments")
     att = _attachments(spark, base)
     manifest_cols = ["seq", "direction", "name", "stream", "content_type", "size_bytes", "sha256"]
     att = att.withColumn("size_bytes", F.octet_length("data").cast("long")).withColumn("sha256", F.sha2("data", 256))

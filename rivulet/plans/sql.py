@@ -25,9 +25,16 @@ from rivulet.sources import tables
 log = logging.getLogger(__name__)
 
 
-def envelope(log_df: DataFrame) -> DataFrame:
-    """Log rows as stream-table rows (copies dropped)."""
-    ev = distinct_events(log_df)
+ATTACHMENTS = ("inbound_attachments", "outbound_attachments")
+
+
+def envelope(log_df: DataFrame, without: tuple[str, ...] = ()) -> DataFrame:
+    """Log rows as stream-table rows (copies dropped).
+
+    The scan reads all parts of the messages but those named in ``without``, which are null.
+    """
+    kept = log_df.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name in without else f.name for f in log_df.schema])
+    ev = distinct_events(kept)
     message = F.struct(
         F.col("root_id"), J.parse_payload(F.col("payload")).alias("payload"), F.col("payload").alias("payload_text"),
         "inbound_properties", "outbound_properties", "inbound_attachments", "outbound_attachments")
@@ -38,21 +45,22 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def stream_table(spark: SparkSession, log_df: DataFrame, stream: str) -> DataFrame:
+def stream_table(spark: SparkSession, log_df: DataFrame, stream: str, without: tuple[str, ...] = ()) -> DataFrame:
     """One stream as a table; the stream filter reaches the Parquet scan."""
-    return envelope(log_df.where(F.col("stream") == F.lit(stream)))
+    return envelope(log_df.where(F.col("stream") == F.lit(stream)), without)
 
 
-def run_sql(spark: SparkSession, base: str, query: str, streams: list[str]) -> DataFrame:
+def run_sql(spark: SparkSession, base: str, query: str, streams: list[str], without: tuple[str, ...] = ()) -> DataFrame:
     """Run one SQL query over the named streams of the log in ``base`` as tables.
 
     The query has a session of its own, in which names respect case: it reads the
-    streams it was given and no others, and leaves no table behind.
+    streams it was given and no others, and leaves no table behind.  ``without``
+    names parts of the messages that it doesn't use.
     """
     session = query_session(spark)
     sql_functions.register(session)
     for name in dict.fromkeys(streams):
-        stream_table(session, tables.message_log(session, base), name).createOrReplaceTempView(quote_name(name))
+        stream_table(session, tables.message_log(session, base), name, without).createOrReplaceTempView(quote_name(name))
     return session.sql(query)
 
 
@@ -119,7 +127,7 @@ FROM payments
 UNION ALL
 SELECT id AS stream, seq, message.root_id AS root_id, JSON_NUMBER(MEL('message.payload.amount', message)) AS amount
 FROM refunds"""
-    return run_sql(spark, base, q, ["payments", "refunds"])
+    return run_sql(spark, base, q, ["payments", "refunds"], ATTACHMENTS)
 
 
 LEGACY_CUSTOMERS = """
@@ -135,18 +143,14 @@ HAVING count(customer_id) > 0 AND count_if(legacy) > 0"""
 
 def legacy_order_customers(spark: SparkSession, base: str) -> DataFrame:
     """Customers who still order through the stream ``Orders``, with what they order through ``orders``."""
-    return run_sql(spark, base, LEGACY_CUSTOMERS, ["orders", "Orders"])
-
-
-def _all_events(spark: SparkSession, base: str) -> DataFrame:
-    return envelope(tables.message_log(spark, base))
+    return run_sql(spark, base, LEGACY_CUSTOMERS, ["orders", "Orders"], ATTACHMENTS)
 
 
 def sql_message_udf(spark: SparkSession, base: str) -> DataFrame:
     """MEL over every message: payload state, customer id and inbound header foo, as text."""
     session = query_session(spark)
     sql_functions.register(session)
-    _all_events(session, base).createOrReplaceTempView("all_messages")
+    envelope(tables.message_log(session, base), ATTACHMENTS).createOrReplaceTempView("all_messages")
     return session.sql("""
 SELECT seq,
        MEL('message.payload.state', message)::string AS v_state,

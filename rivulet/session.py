@@ -60,6 +60,19 @@ def query_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of its file system, so that Spark and Arrow read the same place.
+
+    A path without a scheme lies in the cluster's default file system.  Where
+    that is the local disk, the result is a plain path.
+    """
+    context = spark.sparkContext
+    files, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
+    place = files.Path(path)
+    local = files.FileSystem.getDefaultUri(conf).getScheme() == "file"
+    return re.sub("^file:/+", "/" if local else "file:///", place.getFileSystem(conf).makeQualified(place).toString())
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -70,11 +83,11 @@ def shared_dir(spark: SparkSession) -> str:
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
-        return conf_dir.rstrip("/")
+        return qualified(spark, conf_dir)
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(tempfile.mkdtemp(prefix="rivulet-"))
-    return re.sub("^file:/+", "/", context.getCheckpointDir())
+    return qualified(spark, context.getCheckpointDir())
 
 
 def job_dir(spark: SparkSession, job: str) -> str:

@@ -46,3 +46,25 @@ def test_stream_filters_reach_the_scan(spark, job):
     text = plan_text(job(spark, data_dir("sf0.01")))
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters:")]
     assert any("stream" in line for line in pushed)
+
+
+@pytest.mark.parametrize("job", [sql.sql_union_all, sql.sql_message_udf, sql.legacy_order_customers], ids=lambda f: f.__name__)
+def test_attachments_are_not_read_for_queries_without_them(spark, job):
+    from conftest import data_dir
+
+    scans = [line for line in plan_text(job(spark, data_dir("sf0.01"))).splitlines() if line.startswith("Output") and "sent_at" not in line]
+    assert scans and not any("attachments" in line for line in scans)
+
+
+def test_shared_paths_name_their_file_system(spark):
+    from rivulet.session import qualified
+
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    assert qualified(spark, "/a/b/") == qualified(spark, "file:/a/b") == "/a/b"
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", "viewfs://made-up/")
+    conf.set("fs.viewfs.mounttable.made-up.link./a", "file:///a")
+    try:
+        assert qualified(spark, "/a/b") == "viewfs://made-up/a/b" and qualified(spark, "file:/a/b") == "file:///a/b"
+    finally:
+        conf.set("fs.defaultFS", before)
