@@ -13,9 +13,9 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from rivulet.plans import archive, customers, listen, live, orders, profiles, requests, sketches, sql, subscription_jobs
+from rivulet.plans import archive, customers, listen, live, orders, profiles, requests, sketches, sql, subscription_jobs, typed
 
-_MODULES = (listen, profiles, sketches, requests, sql, subscription_jobs, archive, orders, customers)
+_MODULES = (listen, profiles, sketches, requests, sql, subscription_jobs, archive, orders, customers, typed)
 
 
 def jobs(modules=_MODULES) -> dict:
