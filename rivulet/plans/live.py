@@ -20,7 +20,7 @@ from rivulet.plans import listen
 from rivulet.plans.listen import PATTERNS, amount_above, pattern_matches, state_is_ny
 from rivulet.session import table_path
 from rivulet.sources import tables
-from rivulet.streaming import customers, jobs, live_sql, markers
+from rivulet.streaming import alarms, customers, jobs, live_sql, markers, quarantine
 from rivulet.streaming.arrivals import ARRIVALS, Arrivals, received, state_dir
 from rivulet.streaming.compaction import compact
 from rivulet.streaming.hub import StreamHub
@@ -237,6 +237,14 @@ def publish_requests(spark: SparkSession, base: str) -> DataFrame:
     return _table(spark, f"{_published(spark, base)[1]}/_receipts", schema)
 
 
+def republish_quarantined_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the quarantined requests whose path misses a route by case, outer spaces or a closing slash only; what became of each."""
+    log_path, commits = _published(spark, base)
+    folder = log_path.removesuffix("/log")
+    quarantine.review(spark, folder, tables.flow_routes(spark, base), log_path, f"{commits}/_published")
+    return quarantine.outcomes(spark, folder)
+
+
 def publish_and_listen(spark: SparkSession, base: str, window_ms: int = 15_000) -> DataFrame:
     """Publish requests while a listener on the same log notes each message of ``orders`` and ``payments`` whose state is ``NY``."""
     log_path, _ = _published(spark, base)
@@ -267,6 +275,14 @@ def customer_tier_history(spark: SparkSession, base: str) -> DataFrame:
     return customers.tier_history(spark, folder)
 
 
+def device_heat_alarms(spark: SparkSession, base: str) -> DataFrame:
+    """Heat alarms per sensor device: raised by a reading above 30 degrees, cleared by one below 25."""
+    arrivals = _arrivals(spark, base)
+    folder = state_dir(spark, "heat", arrivals.folder)
+    jobs._await(alarms.follow_heat(arrivals.stream(), folder))
+    return alarms.heat_alarms(spark, folder)
+
+
 def enrich_payments(spark: SparkSession, base: str) -> DataFrame:
     """What customer master data adds to each payment; the enriched payments are published to the stream ``payments.enriched``."""
     arrivals = _arrivals(spark, base)

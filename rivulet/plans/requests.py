@@ -23,7 +23,7 @@ def _requests(spark: SparkSession, base: str, *cols) -> DataFrame:
     return distinct_events(tables.inbound_requests(spark, base).select("request_id", *cols), key="request_id")
 
 
-def _ascii_lower(col: Column) -> Column:
+def ascii_lower(col: Column) -> Column:
     return F.translate(col, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
@@ -76,12 +76,12 @@ def repeated_request_headers(spark: SparkSession, base: str) -> DataFrame:
     needs no shuffle beyond dropping repeated deliveries.
     """
     req = _requests(spark, base, "headers")
-    lowered = F.transform("headers", lambda h: _ascii_lower(h["name"]))
+    lowered = F.transform("headers", lambda h: ascii_lower(h["name"]))
     names = F.array_distinct(F.filter(lowered, lambda n: n.isNotNull()))
     groups = F.transform(names, lambda n: F.struct(
         n.alias("name_lower"),
-        F.transform(F.filter("headers", lambda h: _ascii_lower(h["name"]) == n), lambda h: h["value"]).alias("values"),
-        F.transform(F.filter("headers", lambda h: _ascii_lower(h["name"]) == n), lambda h: h["name"]).alias("spellings"),
+        F.transform(F.filter("headers", lambda h: ascii_lower(h["name"]) == n), lambda h: h["value"]).alias("values"),
+        F.transform(F.filter("headers", lambda h: ascii_lower(h["name"]) == n), lambda h: h["name"]).alias("spellings"),
     ))
     out = req.select("request_id", F.explode(F.filter(groups, lambda g: F.size(g["values"]) >= 2)).alias("g"))
     return out.select("request_id", "g.name_lower", "g.values", "g.spellings")

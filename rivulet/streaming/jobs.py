@@ -90,8 +90,8 @@ def publish_requests_stream(spark: SparkSession, base: str, log_dir: str, quaran
     Requests are read as a stream with an explicit schema; repeated deliveries
     are dropped by ``request_id`` in the state store, which forgets a request once
     nobody retries it (see :func:`.arrivals.once`).  Each micro-batch routes
-    by exact path, writes unrouted requests to the quarantine with reason
-    ``no_route``, and appends envelope rows to the log partitioned by stream.
+    by exact path, writes unrouted requests whole to the quarantine with reason
+    ``no_route`` (see :mod:`.quarantine`), and appends envelope rows to the log partitioned by stream.
     A message's seq is above those of all earlier batches and rises with the time
     of receipt.  ``<checkpoint>/_receipts`` lists what was published.  The rows of a batch
     are staged beside the checkpoint before they are appended, so a batch that
@@ -108,36 +108,45 @@ def publish_requests_stream(spark: SparkSession, base: str, log_dir: str, quaran
     def publish(batch: DataFrame, batch_id: int) -> None:
         if markers.exists(commits, f"{batch_id}.done"):
             return
-        seq_base = markers.read_json(commits, f"{batch_id}.base")
-        if seq_base is None:
-            seq_base = _next_seq_base(commits)
-            markers.write_json(commits, f"{batch_id}.base", seq_base)
         routed = batch.join(routes, "path")
         unrouted = batch.join(routes.select("path"), "path", "left_anti")
-        (unrouted.select("request_id", "path", "received_at", "content_type", "body", F.lit("no_route").alias("reason"))
-         .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(quarantine_dir))
+        table_sink(quarantine_dir, lambda held: held.withColumn("reason", F.lit("no_route")))(unrouted, batch_id)
         msgs = requests.request_messages(routed.orderBy("received_at", "request_id"))
         table_sink(f"{checkpoint.rstrip('/')}/_receipts", requests.receipts)(msgs, batch_id)
-        rows = msgs.select(
-            (F.lit(seq_base) + F.monotonically_increasing_id()).alias("seq"), "stream",
-            F.col("request_id").cast("string").alias("root_id"), "sent_at",
-            F.when(F.col("payload_kind") == "json", F.col("body_text"))
-            .when(F.col("body_text").isNotNull(), J.json_string("body_text")).alias("payload"),
-            "inbound_properties", F.lit(None).cast("array<struct<key:string,value:string>>").alias("outbound_properties"),
-            "inbound_attachments",
-            F.lit(None).cast("array<struct<name:string,content_type:string,data:binary>>").alias("outbound_attachments"))
-        staged = f"{commits}/rows-{batch_id}"
-        append_once(rows, log_dir, staged)
-        top = batch.sparkSession.read.schema(rows.schema).parquet(staged).agg(F.max("seq")).first()[0]
-        markers.write_json(commits, f"{batch_id}.done", seq_base if top is None else top + 1)
+        append_messages(msgs, log_dir, commits, str(batch_id))
 
     return (src.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or REPLAY)).start())
 
 
+def append_messages(messages: DataFrame, log_dir: str, commits: str, name: str) -> None:
+    """Append request messages to the log once per ``name``, with a ``seq`` above those of all earlier appends.
+
+    ``commits`` holds the rows and a marker of each append, so a repeat after a
+    failure adds only what the log lacks, and one after success adds nothing.
+    """
+    if markers.exists(commits, f"{name}.done"):
+        return
+    seq_base = markers.read_json(commits, f"{name}.base")
+    if seq_base is None:
+        seq_base = _next_seq_base(commits)
+        markers.write_json(commits, f"{name}.base", seq_base)
+    rows = messages.select(
+        (F.lit(seq_base) + F.monotonically_increasing_id()).alias("seq"), "stream",
+        F.col("request_id").cast("string").alias("root_id"), "sent_at",
+        F.when(F.col("payload_kind") == "json", F.col("body_text"))
+        .when(F.col("body_text").isNotNull(), J.json_string("body_text")).alias("payload"),
+        "inbound_properties", F.lit(None).cast("array<struct<key:string,value:string>>").alias("outbound_properties"),
+        "inbound_attachments",
+        F.lit(None).cast("array<struct<name:string,content_type:string,data:binary>>").alias("outbound_attachments"))
+    staged = f"{commits}/rows-{name}"
+    append_once(rows, log_dir, staged)
+    top = messages.sparkSession.read.schema(rows.schema).parquet(staged).agg(F.max("seq")).first()[0]
+    markers.write_json(commits, f"{name}.done", seq_base if top is None else top + 1)
+
+
 def _next_seq_base(commits: str) -> int:
-    """First seq after every committed batch (0 for the first)."""
+    """First seq after every committed append (0 for the first)."""
     ends = [markers.read_json(commits, n) for n in markers.list_names(commits) if n.endswith(".done")]
     return max(ends, default=0)
 
@@ -155,7 +164,7 @@ def latest_message_stream(spark: SparkSession, log_path: str, table_dir: str, ch
     src = read_table_stream(spark, log_path, LOG_FILE_SCHEMA, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = _latest_version(table_dir, below=batch_id)
+        prev = latest_version(table_dir, below=batch_id)
         current = spark.read.parquet(f"{table_dir}/v={prev}") if prev is not None else None
         archive.merge_latest(current, batch).write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
 
@@ -163,7 +172,7 @@ def latest_message_stream(spark: SparkSession, log_path: str, table_dir: str, ch
             .trigger(**(trigger or REPLAY)).start())
 
 
-def _latest_version(table_dir: str, below: int | None = None) -> int | None:
+def latest_version(table_dir: str, below: int | None = None) -> int | None:
     versions = [int(n[2:]) for n in markers.list_names(table_dir) if n.startswith("v=")
                 and markers.exists(f"{table_dir.rstrip('/')}/{n}", "_SUCCESS")]
     versions = [v for v in versions if below is None or v < below]
@@ -171,7 +180,7 @@ def _latest_version(table_dir: str, below: int | None = None) -> int | None:
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
-    v = _latest_version(table_dir)
+    v = latest_version(table_dir)
     return spark.read.parquet(f"{table_dir}/v={v}")
 
 
