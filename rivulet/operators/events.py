@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import unwrap_parsed, wrap_for_parse
+from rivulet.functions.json import parse_payload, unwrap_parsed, wrap_for_parse
 
 
 def distinct_events(df: DataFrame, key: str = "seq") -> DataFrame:
@@ -34,6 +34,19 @@ def distinct_events(df: DataFrame, key: str = "seq") -> DataFrame:
     return df.dropDuplicates([key])
 
 
+def once(source: DataFrame, key: str, horizon: str = "1 day") -> DataFrame:
+    """A stream without repeats of ``key`` that follow the first row within ``horizon``, by the time they arrive."""
+    timed = source.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
+    return timed.dropDuplicatesWithinWatermark([key]).drop("_arrived")
+
+
+def message_table(events: DataFrame) -> DataFrame:
+    """Events as SQL sees them: ``(id, message, timestamp, seq)``."""
+    message = F.struct("root_id", parse_payload(F.col("payload")).alias("payload"), F.col("payload").alias("payload_text"),
+                       "inbound_properties", "outbound_properties", "inbound_attachments", "outbound_attachments")
+    return events.select(F.col("stream").alias("id"), message.alias("message"), F.col("sent_at").alias("timestamp"), "seq")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the session's cores when the input has fewer splits.
 

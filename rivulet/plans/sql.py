@@ -18,7 +18,7 @@ from rivulet.functions import utc as U
 from rivulet.functions import json as J
 from rivulet.functions import sql_functions
 from rivulet.operators import subscriptions as S
-from rivulet.operators.events import distinct_events
+from rivulet.operators.events import distinct_events, message_table
 from rivulet.session import query_session
 from rivulet.sources import tables
 
@@ -34,11 +34,7 @@ def envelope(log_df: DataFrame, without: tuple[str, ...] = ()) -> DataFrame:
     The scan reads all parts of the messages but those named in ``without``, which are null.
     """
     kept = log_df.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name in without else f.name for f in log_df.schema])
-    ev = distinct_events(kept)
-    message = F.struct(
-        F.col("root_id"), J.parse_payload(F.col("payload")).alias("payload"), F.col("payload").alias("payload_text"),
-        "inbound_properties", "outbound_properties", "inbound_attachments", "outbound_attachments")
-    return ev.select(F.col("stream").alias("id"), message.alias("message"), F.col("sent_at").alias("timestamp"), "seq")
+    return message_table(distinct_events(kept))
 
 
 def quote_name(name: str) -> str:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.operators.events import once
 from rivulet.operators.watermark import with_prior_max
 from rivulet.session import shared_dir
 from rivulet.sources.tables import MESSAGE_LOG
@@ -44,12 +45,6 @@ def state_dir(spark: SparkSession, *names) -> str:
     return f"{shared_dir(spark)}/live/{names[0]}-{digest}"
 
 
-def once(source: DataFrame, key: str, horizon: str = "1 day") -> DataFrame:
-    """A stream without repeats of ``key`` that follow the first row within ``horizon``, by the time they arrive."""
-    timed = source.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
-    return timed.dropDuplicatesWithinWatermark([key]).drop("_arrived")
-
-
 @dataclass(frozen=True)
 class Arrivals:
     """The arrivals of one log, kept in ``folder``."""

@@ -13,7 +13,10 @@ Readers use the file source with an explicit schema.
   replay ends.
 * ``listen`` (flush mode) delivers what arrived in each one-second trigger,
   tagged with the micro-batch id as the flush number.
-* ``query`` exposes each named stream as a streaming table and runs SQL.
+* ``query`` exposes each named stream as a streaming table and runs SQL in a
+  session of its own, so table names respect case and end with the query.
+
+An event is delivered once, also if a retried append adds a copy within a day.
 
 Each call starts an independent ``StreamingQuery`` with its own checkpoint,
 so one subscription's failure leaves the others running.
@@ -33,7 +36,8 @@ from rivulet.functions import sql_functions
 from rivulet.functions.glob import glob_match
 from rivulet.functions.json import parse_payload
 from rivulet.operators.batching import UNIT_MS
-from rivulet.session import shared_dir
+from rivulet.operators.events import filter_once, message_table, once
+from rivulet.session import query_session, shared_dir
 from rivulet.sources.tables import MESSAGE_LOG
 from rivulet.streaming.sinks import append_once
 
@@ -209,14 +213,13 @@ class StreamHub:
             return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "1 second"})).start()
 
         def flush(batch: DataFrame, batch_id: int) -> None:
-            ev = batch.where(F.col("stream").isin(*names) if "*" not in names else F.col("stream") != TICK_STREAM)
-            if where is not None:
-                ev = ev.withColumn("pv", parse_payload(F.col("payload")))
-                ev = ev.where(F.coalesce(F.expr(where) if isinstance(where, str) else where, F.lit(False)))
-            ev = ev.dropDuplicates(["seq"]).select("stream", "seq", F.lit(batch_id).cast("long").alias("flush_id"))
-            sink(ev, batch_id)
-
-        return (source.writeStream.foreachBatch(flush).option("checkpointLocation", checkpoint)
+            sink(batch.withColumn("flush_id", F.lit(batch_id).cast("long")), batch_id)
+
+        events = source.where(F.col("stream").isin(*names) if "*" not in names else F.col("stream") != TICK_STREAM)
+        if where is not None:
+            keep = F.expr(where) if isinstance(where, str) else where
+            events = filter_once(events.select("stream", "seq", parse_payload(F.col("payload")).alias("pv")), keep)
+        return (once(events.select("stream", "seq"), "seq").writeStream.foreachBatch(flush).option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
     # -- query -----------------------------------------------------------------------------
@@ -225,15 +228,12 @@ class StreamHub:
         """Run SQL continuously over the named streams exposed as tables ``(id, message, timestamp, seq)``."""
         from rivulet.plans.sql import quote_name
 
-        sql_functions.register(self.spark)
+        session = query_session(self.spark)
+        sql_functions.register(session)
+        log = StreamHub(session, self.log_dir, self.state_dir)
         for name in dict.fromkeys(parse_streams(streams)):
-            ev = self.read([name])
-            message = F.struct(F.col("root_id"), parse_payload(F.col("payload")).alias("payload"),
-                               F.col("payload").alias("payload_text"), "inbound_properties", "outbound_properties",
-                               "inbound_attachments", "outbound_attachments")
-            ev.select(F.col("stream").alias("id"), message.alias("message"), F.col("sent_at").alias("timestamp"),
-                      "seq").createOrReplaceTempView(quote_name(name))
-        result = self.spark.sql(sql)
+            message_table(once(log.read([name]), "seq")).createOrReplaceTempView(quote_name(name))
+        result = session.sql(sql)
         return (result.writeStream.outputMode("append").foreachBatch(sink)
                 .option("checkpointLocation", checkpoint or self._checkpoint("query"))
                 .trigger(**(trigger or {"processingTime": "1 second"})).start())

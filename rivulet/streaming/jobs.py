@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions import json as J
 from rivulet.operators import subscriptions as S
+from rivulet.operators.events import once
 from rivulet.plans import archive, requests
 from rivulet.session import job_dir
 from rivulet.sources import tables
@@ -89,7 +90,7 @@ def publish_requests_stream(spark: SparkSession, base: str, log_dir: str, quaran
 
     Requests are read as a stream with an explicit schema; repeated deliveries
     are dropped by ``request_id`` in the state store, which forgets a request once
-    nobody retries it (see :func:`.arrivals.once`).  Each micro-batch routes
+    nobody retries it (see :func:`rivulet.operators.events.once`).  Each micro-batch routes
     by exact path, writes unrouted requests whole to the quarantine with reason
     ``no_route`` (see :mod:`.quarantine`), and appends envelope rows to the log partitioned by stream.
     A message's seq is above those of all earlier batches and rises with the time
@@ -98,8 +99,6 @@ def publish_requests_stream(spark: SparkSession, base: str, log_dir: str, quaran
     is replayed after a failure adds only what the log lacks, under the same
     seqs; a commit marker makes the replay of a finished batch skip the append.
     """
-    from rivulet.streaming.arrivals import once
-
     routes = tables.flow_routes(spark, base).select("path", "stream", "payload_format")
     src = read_table_stream(spark, os.path.join(base, "inbound_requests.parquet"), tables.INBOUND_REQUESTS)
     src = once(src, "request_id")
@@ -188,7 +187,7 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
 def fan_out_streams(spark: SparkSession, base: str, out_dir: str, trigger: dict | None = None) -> dict:
     """One independent streaming query and checkpoint per valid subscription.
 
-    Each copies the events of the streams its subscription names to
+    Each copies the events of the streams its subscription names, each once, to
     ``out_dir/<subscription_id>``.  A failing query is reported in the result
     and leaves the others running.  Definitions are configuration and are
     read on the driver to start one query each.
@@ -204,8 +203,7 @@ def fan_out_streams(spark: SparkSession, base: str, out_dir: str, trigger: dict
         src = src.select(F.lit(sub["subscription_id"]).alias("subscription_id"), "seq", "stream")
         target = f"{out_dir}/{sub['subscription_id']}"
         try:
-            queries[sub["subscription_id"]] = (src.writeStream.foreachBatch(
-                table_sink(target, lambda b: b.dropDuplicates(["seq"])))
+            queries[sub["subscription_id"]] = (once(src, "seq").writeStream.foreachBatch(table_sink(target))
                 .option("checkpointLocation", f"{target}/_checkpoint").trigger(**(trigger or REPLAY)).start())
         except Exception as exc:
             status[sub["subscription_id"]] = f"failed: {exc}"
@@ -224,11 +222,11 @@ def filter_unwindowed_stream(spark: SparkSession, log_path: str, out: str, check
                              trigger: dict | None = None):
     """Write ``orders``/``refunds`` events with an amount above 50 as they arrive.
 
-    Stateless: each micro-batch is filtered and written to its own partition
-    of ``out``; copies within a micro-batch are dropped.
+    Each micro-batch is filtered and written to its own partition of ``out``; an
+    event passes once, also if a copy of it arrives later.
     """
     from rivulet.plans.listen import amount_above
 
     src = read_table_stream(spark, log_path, LOG_FILE_SCHEMA)
-    return (amount_above(src).writeStream.foreachBatch(table_sink(out, lambda b: b.dropDuplicates(["seq"])))
+    return (once(amount_above(src), "seq").writeStream.foreachBatch(table_sink(out))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or REPLAY)).start())

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions import sql_functions
-from rivulet.functions.json import parse_payload
+from rivulet.operators.events import message_table
 from rivulet.session import query_session
 from rivulet.streaming import markers
 from rivulet.streaming.arrivals import ARRIVALS, Arrivals
@@ -27,9 +27,7 @@ ROWS = "column_names array<string>, row_values array<string>, error string"
 
 def _stream_table(session: SparkSession, arrivals: Arrivals, stream: str, columns: list[str]) -> DataFrame:
     rows = read_table_stream(session, arrivals.table, ARRIVALS).where(F.col("stream") == stream)
-    message = F.struct("root_id", parse_payload(F.col("payload")).alias("payload"), F.col("payload").alias("payload_text"), "inbound_properties",
-                       "outbound_properties", "inbound_attachments", "outbound_attachments")
-    return rows.select(F.col("stream").alias("id"), message.alias("message"), F.col("sent_at").alias("timestamp"), "seq").select(*columns)
+    return message_table(rows).select(*columns)
 
 
 def analysed(arrivals: Arrivals, text: str, streams: list[str], columns: list[str]) -> DataFrame:

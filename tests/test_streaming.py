@@ -85,6 +85,27 @@ def test_flush_delivers_each_message_once(spark, tmp_path):
     assert by_seq[1] == by_seq[3] and by_seq[4] > max(by_seq[1], by_seq[2])
 
 
+def test_a_copy_that_comes_later_is_not_delivered_again(spark, tmp_path):
+    hub = StreamHub(spark, str(tmp_path / "log"), state_dir=str(tmp_path / "state"))
+
+    def run(name):
+        out = str(tmp_path / name)
+        if name == "flush":
+            q = hub.listen("orders", table_sink(out), where="try_variant_get(pv, '$.state', 'string') = 'NY'",
+                           checkpoint=f"{out}-checkpoint", trigger={"availableNow": True})
+        else:
+            q = hub.query("SELECT seq FROM orders", "orders,Orders", table_sink(out), f"{out}-checkpoint", {"availableNow": True})
+        q.awaitTermination(120)
+        assert q.exception() is None
+        return sorted(r.seq for r in spark.read.parquet(out).collect())
+
+    _write(hub, spark, [("orders", 1), ("Orders", 2), ("orders", 3)], 1)
+    assert run("flush") == run("query") == [1, 3]
+    _write(hub, spark, [("orders", 3), ("orders", 4)], 3)  # seq 3 is appended again
+    assert run("flush") == run("query") == [1, 3, 4]
+    assert not spark.catalog.tableExists("orders")
+
+
 def test_restart_from_checkpoint_repeats_nothing(spark, tmp_path):
     hub = StreamHub(spark, str(tmp_path / "log"), state_dir=str(tmp_path / "state"))
     ckpt, out = str(tmp_path / "ckpt"), str(tmp_path / "out")
