@@ -41,6 +41,28 @@ def test_publish_requests_stream_replays_a_failed_batch_once(spark, base, tmp_pa
     assert sorted(map(tuple, spark.read.parquet(log_dir).select("seq", "root_id").collect())) == before
 
 
+def test_publisher_takes_each_request_from_the_state_once(spark, tmp_path, monkeypatch):
+    # requests made up for the test: every third path has no route
+    rows = spark.range(300).selectExpr("id AS request_id", "timestamp_seconds(id) AS received_at", "IF(id % 3 = 0, '/none', '/a') AS path", "CAST('{}' AS binary) AS body")
+    given = {f.name: F.col(f.name) if f.name in rows.columns else F.lit(None) for f in tables.INBOUND_REQUESTS}
+    rows = rows.select(*(given[f.name].cast(f.dataType).alias(f.name) for f in tables.INBOUND_REQUESTS))
+    rows.write.parquet(str(tmp_path / "inbound_requests.parquet"))
+    spark.createDataFrame([(1, "/a", "s", "json")], "route_id long, path string, stream string, payload_format string").write.parquet(str(tmp_path / "flow_routes.parquet"))
+    taken, once = spark.sparkContext.accumulator(0), jobs.once
+
+    def counted(source, key):
+        def count(batches):
+            for batch in batches:
+                taken.add(batch.num_rows)
+                yield batch
+        return once(source, key).mapInArrow(count, source.schema)
+
+    monkeypatch.setattr(jobs, "once", counted)
+    log_dir, quarantine = str(tmp_path / "log"), str(tmp_path / "quarantine")
+    jobs._await(jobs.publish_requests_stream(spark, str(tmp_path), log_dir, quarantine, str(tmp_path / "ckpt")))
+    assert (spark.read.parquet(log_dir).count(), spark.read.parquet(quarantine).count(), taken.value) == (200, 100, 300)
+
+
 def test_exact_listener_takes_events_out_of_order_once(spark, tmp_path):
     import time
 
