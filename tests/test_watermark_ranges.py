@@ -1,6 +1,10 @@
 """The append order is cut into ranges, so that no task holds the whole log."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from rivulet.operators.watermark import with_position_groups, with_prior_max, with_seq_ranges
+from rivulet.streaming.arrivals import with_missed
 
 
 def _events(spark, n=1000):
@@ -30,3 +34,17 @@ def test_position_groups_hold_neighbours(spark):
 
 def test_no_rows(spark):
     assert with_prior_max(_events(spark, 0), rows_per_range=10, n=100).count() == 0
+
+
+@pytest.mark.parametrize("before", [None, 400_000])
+def test_missed_watermarks_of_an_arrival(spark, before):
+    # times that rise, stand still and fall back, so that ranges with and without a new largest time occur
+    times = [1000 * (min(i, 700) - (i * 7919) % 150) for i in range(1000)]
+    rows = spark.createDataFrame([(10 * i, t) for i, t in enumerate(times)], "seq long, us long").select("seq", F.timestamp_micros("us").alias("sent_at"))
+    top, want = before, {}
+    for i, t in enumerate(times):
+        want[10 * i] = top - 50_000 if top is not None and top - 50_000 >= t else None
+        top = t if top is None else max(top, t)
+    for ranges in (1, 30, 5000):
+        got = with_missed(rows, rows, 0, 9990, before, 50, ranges).select("seq", F.unix_micros("missed")).collect()
+        assert len(got) == 1000 and dict(map(tuple, got)) == want
