@@ -6,7 +6,7 @@ import pytest
 from rivulet.plans import live, requests
 from rivulet.session import table_path
 from rivulet.sources.tables import FLOW_ROUTES, INBOUND_REQUESTS
-from rivulet.streaming import jobs, quarantine
+from rivulet.streaming import jobs, markers, quarantine
 from rivulet.streaming.arrivals import state_dir
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -95,3 +95,8 @@ def test_a_review_that_was_cut_off_is_finished(spark, intake, monkeypatch, after
     monkeypatch.setattr(quarantine, "append_messages", append)
     assert _review(spark, folder, routes) == {1: ("a", "json", None), 2: (None, None, "no_route")}
     assert [r.root_id for r in spark.read.parquet(f"{folder}/log").collect()] == ["1"]
+
+
+def test_publisher_makes_no_micro_batch_without_requests(intake):
+    folder, _ = intake((1, "/a"), (2, "/none"))
+    assert [name for name in markers.list_names(f"{folder}/checkpoint/offsets") if name.isdigit()] == ["0"]
