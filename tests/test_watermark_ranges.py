@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators.watermark import with_position_groups, with_prior_max, with_seq_ranges
-from rivulet.streaming.arrivals import with_missed
+from rivulet.streaming.arrivals import with_bounds, with_missed
 
 
 def _events(spark, n=1000):
@@ -48,3 +48,11 @@ def test_missed_watermarks_of_an_arrival(spark, before):
     for ranges in (1, 30, 5000):
         got = with_missed(rows, rows, 0, 9990, before, 50, ranges).select("seq", F.unix_micros("missed")).collect()
         assert len(got) == 1000 and dict(map(tuple, got)) == want
+
+
+@pytest.mark.parametrize("seq", ["id", "(id div 5000 << 33) + id % 5000"])
+def test_few_events_of_a_long_log_need_their_exact_watermark(spark, seq):
+    # two weeks in one arrival, one event in fifty an hour late; numbers without gaps, and as a publisher with four tasks gives them
+    rows = spark.range(20_000).selectExpr(f"{seq} AS seq", "timestamp_seconds(id * 60 - IF(id % 50 = 0, 3600, 0)) AS sent_at")
+    highest = rows.agg(F.max("seq")).first()[0]
+    assert with_bounds(rows, rows, 0, highest, None, 300_000).where("_open").count() <= 400
