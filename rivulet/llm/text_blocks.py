@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Texts are worked on in blocks of about this many bytes, which bounds memory.
-BLOCK_BYTES = 2 << 20
+#: Texts are worked on in blocks of about this many bytes, which bounds memory: a worker holds some 40 times as much in arrays.
+BLOCK_BYTES = 1 << 19
 
 _BYTES = np.arange(256)
 #: Which bytes belong to words: ASCII letters, digits and all of non-ASCII text.

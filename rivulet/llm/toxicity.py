@@ -59,7 +59,7 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     texts, labels, seen = [], [], np.zeros(1 << BITS, np.int32)
     for batch in blocks(batches):
         found, owner = features(batch.column(0))
-        seen += np.bincount(found, minlength=1 << BITS).astype(np.int32)
+        np.add.at(seen, found, 1)
         texts += np.split(found.astype(np.int32), np.searchsorted(owner, np.arange(1, batch.num_rows)))
         labels += batch.column(1).to_pylist()
     least = max(LEAST, LEAST_SHARE * len(texts))

@@ -1,10 +1,14 @@
 """The stages of the corpus pipeline on few documents made up for the tests: odd rows, repeated rows and no rows."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from rivulet.llm import quality, toxicity
+from rivulet.llm.text_blocks import blocks
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = ["river", "stone", "quiet", "morning", "window", "garden", "letter", "silver", "market", "winter", "harbour", "lantern"]
@@ -54,3 +58,14 @@ def test_clean_documents_pass_all_stages(spark, tables):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_no_documents(spark, tables, name, stage):
     assert stage(spark, spark.createDataFrame([], SCHEMA), tables).count() == 0
+
+
+def test_statistics_and_features_need_little_memory():
+    texts = pa.record_batch([pa.array([f"Line {i} of a text made up for the test, with 12 words.\n" * 20 for i in range(4000)])], ["text"])
+    for measure in (quality.statistics, toxicity.features):
+        tracemalloc.start()
+        for block in blocks(iter([texts])):
+            measure(block.column(0))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 40 << 20
