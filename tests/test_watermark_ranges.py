@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators.watermark import with_position_groups, with_prior_max, with_seq_ranges
+from rivulet.streaming import arrivals
 from rivulet.streaming.arrivals import with_bounds, with_missed
 
 
@@ -56,3 +57,21 @@ def test_few_events_of_a_long_log_need_their_exact_watermark(spark, seq):
     rows = spark.range(20_000).selectExpr(f"{seq} AS seq", "timestamp_seconds(id * 60 - IF(id % 50 = 0, 3600, 0)) AS sent_at")
     highest = rows.agg(F.max("seq")).first()[0]
     assert with_bounds(rows, rows, 0, highest, None, 300_000).where("_open").count() <= 400
+
+
+@pytest.mark.parametrize("at_most, join", [(arrivals.LATE_TO_BROADCAST, "BroadcastHashJoin"), (10, "ShuffledHashJoin")])
+def test_whole_messages_are_not_sorted_for_their_watermark(spark, tmp_path, monkeypatch, at_most, join):
+    # one range for two weeks leaves nearly every event open; one in fifty is an hour late
+    monkeypatch.setattr(arrivals, "LATE_TO_BROADCAST", at_most)
+    path, before = str(tmp_path / "log"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.range(20_000).selectExpr("id AS seq", "timestamp_seconds(id * 60 - IF(id % 50 = 0, 3600, 0)) AS sent_at", "repeat('x', 100) AS payload").write.parquet(path)
+    rows = spark.read.parquet(path)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        got = with_missed(rows, rows.select("seq", "sent_at"), 0, 19_999, None, 300_000, 1, str(tmp_path / "late"))
+        plan = got._jdf.queryExecution().toString()
+        late = {r["seq"] for r in got.where("missed IS NOT NULL").collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert late == set(range(50, 20_000, 50))
+    assert join in plan and "SortMergeJoin" not in plan
