@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rivulet.plans import archive, listen, live, orders, requests, sql
@@ -91,6 +92,21 @@ def test_late_copies_restarts_and_failures(spark, tmp_path):
     assert [open(f"{calls}-{i}").read() for i in range(2)] == ["[3, 1]\n", "[5, 6]\n"] and not os.path.exists(f"{calls}-2")
 
 
+def test_an_inbox_does_not_sort_messages_by_their_step(spark, tmp_path, monkeypatch):
+    def sorts(*_):
+        raise AssertionError("partitionBy sorts whole messages by a constant")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", sorts)
+    path = str(tmp_path / "inbox")
+    keep = inbox(path)
+    sent = spark.createDataFrame([("a", 3, 1), ("a", 1, 2), ("b", 2, 3)], "stream string, s long, seq long").select("stream", F.timestamp_seconds("s").alias("sent_at"), "seq")
+    keep(sent, 0)
+    keep(sent.where("seq > 1"), 2)
+    keep(sent.where("seq > 2"), 2)  # a repeat replaces what the first attempt left
+    got = spark.read.parquet(path).select("step", "batch_id", "stream", "seq", "pos").collect()
+    assert sorted(map(tuple, got)) == [(0, 0, "a", 1, 1), (0, 0, "a", 2, 0), (0, 1, "b", 3, 0), (2, 2, "b", 3, 0)]
+
+
 def test_one_failing_query_leaves_the_others(spark, base):
     got = live.query_subscription_rows(spark, base).collect()
     failed = {r.subscription_id for r in got if r.error}
